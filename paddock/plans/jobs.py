@@ -65,3 +65,142 @@ def rider_info_sessions(spark: SparkSession, tables_dir: str, class_id: str = RE
 def rider_info_bikes(spark: SparkSession, tables_dir: str, class_id: str = REPORT_CLASS,
                      rider_id: int = REPORT_RIDER) -> DataFrame:
     return reports.rider_info(load_db(spark, tables_dir), class_id, rider_id)[2]
+
+
+# Audits and quarantines -------------------------------------------------------
+
+def _quality():
+    from paddock.operators import quality
+    return quality
+
+
+def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full audit of the four tables, written to a fresh folder and read back."""
+    from paddock.sources.store import fresh_dir, write_table
+    report = _quality().audit(load_db(spark, tables_dir)).coalesce(1)
+    return write_table(report, fresh_dir(spark, "audit_report"))
+
+
+def audit_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality().audit_not_null(load_db(spark, tables_dir))
+
+
+def audit_width(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality().audit_width(load_db(spark, tables_dir))
+
+
+def audit_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality().audit_primary_keys(load_db(spark, tables_dir))
+
+
+def audit_session_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality().audit_session_key(load_db(spark, tables_dir))
+
+
+def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality().audit_foreign_keys(load_db(spark, tables_dir))
+
+
+def audit_name_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality().audit_name_length(load_db(spark, tables_dir))
+
+
+def audit_bike_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality().audit_bike_code(load_db(spark, tables_dir))
+
+
+def audit_session_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality().audit_session_date(load_db(spark, tables_dir))
+
+
+def audit_min_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality().audit_min_laps(load_db(spark, tables_dir))
+
+
+def audit_double_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _quality().audit_double_booking(load_db(spark, tables_dir))
+
+
+def _split_and_write(spark: SparkSession, tagged: DataFrame, job: str) -> DataFrame:
+    from paddock.sources.store import fresh_dir, write_table
+    out = fresh_dir(spark, job)
+    tagged = write_table(tagged, f"{out}/tagged")
+    clean, quarantined = _quality().split_tagged(tagged)
+    write_table(clean, f"{out}/clean")
+    return write_table(quarantined, f"{out}/quarantined")
+
+
+def quarantine_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean and quarantined sessions; return the quarantined rows with their rules."""
+    return _split_and_write(spark, _quality().tag_sessions(load_db(spark, tables_dir)), "quarantine_sessions")
+
+
+def quarantine_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean and quarantined riders; return the quarantined rows with their rules."""
+    return _split_and_write(spark, _quality().tag_riders(load_db(spark, tables_dir)), "quarantine_riders")
+
+
+# Analytics --------------------------------------------------------------------
+
+def _analytics():
+    from paddock.operators import analytics
+    return analytics
+
+
+def class_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().class_totals(load_db(spark, tables_dir))
+
+
+def bike_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().bike_utilisation(load_db(spark, tables_dir))
+
+
+def idle_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().idle_riders(load_db(spark, tables_dir))
+
+
+def blocked_rider_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().blocked_rider_removals(load_db(spark, tables_dir))
+
+
+def unused_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().unused_bikes(load_db(spark, tables_dir))
+
+
+def daily_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().daily_sessions(load_table(spark, tables_dir, "sessions"))
+
+
+def rider_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().rider_monthly_activity(load_table(spark, tables_dir, "sessions"))
+
+
+def rider_bike_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().rider_bike_usage(load_table(spark, tables_dir, "sessions"))
+
+
+def brand_slot_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().brand_slot_usage(load_table(spark, tables_dir, "sessions"))
+
+
+def duplicate_rider_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().duplicate_rider_names(load_table(spark, tables_dir, "riders"))
+
+
+def dedupe_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the deduplicated sessions to a fresh folder and read them back."""
+    from paddock.sources.store import cluster_sessions, fresh_dir, write_table
+    deduped = _analytics().dedupe_sessions(load_table(spark, tables_dir, "sessions"))
+    return write_table(cluster_sessions(deduped), fresh_dir(spark, "dedupe_sessions"))
+
+
+def session_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().session_key_conflicts(load_table(spark, tables_dir, "sessions"))
+
+
+def double_booked_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().double_booked_slots(load_table(spark, tables_dir, "sessions"))
+
+
+def orphan_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _analytics().orphan_sessions(load_db(spark, tables_dir))
