@@ -181,12 +181,12 @@ def rider_info(db: Db, class_id: str | None, rider_id: int) -> tuple[DataFrame,
 # Reference queries (DuckDB, over views named after the stored tables) stating
 # what each report returns; the tests compare the DataFrame results with them.
 _SUMMARY_FIGURES_SQL = """
-with s as (select rider_id, count(*) as n, min(laps) as mn, max(laps) as mx,
-                  sum(laps) as sm, count(laps) as c
-           from {sessions} group by rider_id),
-     r as (select distinct rider_id from riders),
-     j as (select r.rider_id as rid, s.n, s.mn, s.mx, s.sm, s.c
-           from r full outer join s on r.rider_id = s.rider_id)
+with per_rider as (select rider_id, count(*) as n, min(laps) as mn, max(laps) as mx,
+                          sum(laps) as sm, count(laps) as c
+                   from {sessions} group by rider_id),
+     stored_ids as (select distinct rider_id from riders),
+     j as (select i.rider_id as rid, p.n, p.mn, p.mx, p.sm, p.c
+           from stored_ids i full outer join per_rider p on i.rider_id = p.rider_id)
 """
 
 _SUMMARY_COLUMNS_SQL = """
@@ -245,3 +245,9 @@ RIDER_INFO_BIKES_SQL = (
     "select * from bikes where rtrim(bike_id) in (select rtrim(bike_id) from sessions"
     " where rider_id = {rider_id} and exists (select 1 from riders"
     " where rider_id = {rider_id} and rtrim(class_id) = '{class_id}'))")
+
+
+def summary_over_sql(prefix_ctes: str, sessions_view: str) -> str:
+    """The summary reference query over another sessions relation defined in ``prefix_ctes``."""
+    body = SUMMARY_ALL_SQL.replace("from sessions group by rider_id", f"from {sessions_view} group by rider_id")
+    return prefix_ctes.rstrip() + ",\n" + body.strip().removeprefix("with ")

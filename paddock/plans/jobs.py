@@ -204,3 +204,170 @@ def double_booked_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _analytics().orphan_sessions(load_db(spark, tables_dir))
+
+
+# Bulk writes ------------------------------------------------------------------
+
+# Default arguments of the fleet job: every code number (0-999) and a fixed
+# stable date, so repeated runs give the same table.
+FLEET_SIZE = 1000
+FLEET_AS_OF = "2027-01-01"
+
+
+def _ops():
+    from paddock.operators import ingest, removal
+    return ingest, removal
+
+
+def _commit(spark: SparkSession, job: str, outcomes: DataFrame, tables: dict[str, DataFrame],
+            next_rider_id: int | None = None) -> dict[str, DataFrame]:
+    """Write changed tables and the outcome table to a fresh folder; return them read back."""
+    from paddock.sources.store import NEXT_RIDER_ID, cluster_sessions, fresh_dir, write_table
+    out = fresh_dir(spark, job)
+    written = {"outcomes": write_table(outcomes, f"{out}/outcomes")}
+    for name, df in tables.items():
+        written[name] = write_table(cluster_sessions(df) if name == "sessions" else df, f"{out}/{name}")
+    if next_rider_id is not None:
+        spark.createDataFrame([(next_rider_id,)], NEXT_RIDER_ID).coalesce(1).write.parquet(f"{out}/next_rider_id")
+    return written
+
+
+def run_load_classes(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    from paddock.sources.tables import load_log
+    ingest, _ = _ops()
+    db, outcomes = ingest.load_classes(load_db(spark, tables_dir), load_log(spark, tables_dir, "class_requests"))
+    return _commit(spark, "load_classes", outcomes, {"classes": db.classes})
+
+
+def load_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_load_classes(spark, tables_dir)["outcomes"]
+
+
+def load_classes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_load_classes(spark, tables_dir)["classes"]
+
+
+def run_generate_fleet(spark: SparkSession, tables_dir: str, n: int = FLEET_SIZE,
+                       as_of: str | None = FLEET_AS_OF) -> dict[str, DataFrame]:
+    import datetime as dt
+    ingest, _ = _ops()
+    day = None if as_of is None else dt.date.fromisoformat(as_of)
+    db, outcomes = ingest.generate_fleet(load_db(spark, tables_dir), n=n, as_of=day)
+    return _commit(spark, "generate_fleet", outcomes, {"bikes": db.bikes})
+
+
+def generate_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_generate_fleet(spark, tables_dir)["outcomes"]
+
+
+def generate_fleet_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_generate_fleet(spark, tables_dir)["bikes"]
+
+
+def run_add_riders(spark: SparkSession, tables_dir: str, next_id: int | None = None) -> dict[str, DataFrame]:
+    from paddock.sources.tables import load_log
+    ingest, _ = _ops()
+    db, outcomes = ingest.add_riders(load_db(spark, tables_dir), load_log(spark, tables_dir, "rider_requests"),
+                                     next_id=next_id)
+    return _commit(spark, "add_riders", outcomes, {"riders": db.riders}, next_rider_id=db.next_rider_id)
+
+
+def add_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_add_riders(spark, tables_dir)["outcomes"]
+
+
+def add_riders_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_add_riders(spark, tables_dir)["riders"]
+
+
+def run_add_sessions(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    from paddock.sources.tables import load_log
+    ingest, _ = _ops()
+    db, outcomes = ingest.add_sessions(load_db(spark, tables_dir), load_log(spark, tables_dir, "session_requests"))
+    return _commit(spark, "add_sessions", outcomes, {"sessions": db.sessions})
+
+
+def add_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_add_sessions(spark, tables_dir)["outcomes"]
+
+
+def add_sessions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_add_sessions(spark, tables_dir)["sessions"]
+
+
+def run_update_laps(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    from paddock.sources.store import fresh_dir, write_table
+    from paddock.sources.tables import load_log
+    ingest, _ = _ops()
+    db = load_db(spark, tables_dir)
+    out = fresh_dir(spark, "update_laps_judged")
+    judged = write_table(ingest.judge_lap_reports(load_log(spark, tables_dir, "lap_requests"),
+                                                  ingest.stored_session_keys(db.sessions)), out)
+    outcomes = judged.select(*ingest.outcome_columns("update_laps", ingest.UPDATE_LAPS_CODES))
+    return _commit(spark, "update_laps", outcomes, {"sessions": ingest.merge_laps(db.sessions, judged)})
+
+
+def update_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_update_laps(spark, tables_dir)["outcomes"]
+
+
+def update_laps_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_update_laps(spark, tables_dir)["sessions"]
+
+
+def summary_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lap summary recomputed on the sessions that the lap reports leave."""
+    sessions = run_update_laps(spark, tables_dir)["sessions"]
+    return reports.summary_of(load_table(spark, tables_dir, "riders"), sessions)
+
+
+def run_remove_riders(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    from paddock.sources.tables import load_log
+    _, removal = _ops()
+    db, outcomes = removal.remove_riders(load_db(spark, tables_dir), load_log(spark, tables_dir, "rider_removals"))
+    return _commit(spark, "remove_riders", outcomes, {"riders": db.riders, "sessions": db.sessions})
+
+
+def remove_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_remove_riders(spark, tables_dir)["outcomes"]
+
+
+def remove_riders_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_remove_riders(spark, tables_dir)["riders"]
+
+
+def remove_riders_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_remove_riders(spark, tables_dir)["sessions"]
+
+
+def run_remove_classes(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    from paddock.sources.tables import load_log
+    _, removal = _ops()
+    db, outcomes = removal.remove_classes(load_db(spark, tables_dir),
+                                          load_log(spark, tables_dir, "class_removals"))
+    return _commit(spark, "remove_classes", outcomes,
+                   {"classes": db.classes, "riders": db.riders, "sessions": db.sessions})
+
+
+def remove_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_remove_classes(spark, tables_dir)["outcomes"]
+
+
+def remove_classes_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_remove_classes(spark, tables_dir)["classes"]
+
+
+def remove_classes_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_remove_classes(spark, tables_dir)["riders"]
+
+
+def remove_classes_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_remove_classes(spark, tables_dir)["sessions"]
+
+
+def save_load_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the four tables (sessions clustered by rider) to a fresh folder and read sessions back."""
+    from paddock.sources.store import fresh_dir, load_saved_db, save_db
+    out = fresh_dir(spark, "save_load_roundtrip")
+    save_db(load_db(spark, tables_dir), out)
+    return load_saved_db(spark, out).sessions
