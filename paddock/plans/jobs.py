@@ -371,3 +371,26 @@ def save_load_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "save_load_roundtrip")
     save_db(load_db(spark, tables_dir), out)
     return load_saved_db(spark, out).sessions
+
+
+# Approximate figures ----------------------------------------------------------
+
+def _sketches():
+    from paddock.operators import sketches
+    return sketches
+
+
+def approx_distinct_riders_per_bike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sketches().distinct_riders_per_bike(load_db(spark, tables_dir))
+
+
+def approx_distinct_riders_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sketches().distinct_riders_per_day(load_table(spark, tables_dir, "sessions"))
+
+
+def approx_laps_percentiles_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sketches().laps_percentiles_per_class(load_db(spark, tables_dir))
+
+
+def approx_top_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sketches().top_bikes(load_table(spark, tables_dir, "sessions"))
