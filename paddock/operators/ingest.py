@@ -185,12 +185,20 @@ def judge_lap_reports(requests: DataFrame, stored_keys: DataFrame) -> DataFrame:
              .when(F.col("bike_id").isNull(), "null_bike")
              .when(F.col("session_date").isNull(), "null_date")
              .when(F.col("_exists").isNull(), "unknown_session"))
-    t = t.withColumn("_guard", guard)
+    return judge_in_key_order(t.withColumn("_guard", guard), SESSION_KEY)
+
+
+def judge_in_key_order(t: DataFrame, keys: list[str]) -> DataFrame:
+    """The laps rule per key in seq order, for rows whose ``_guard`` is null.
+
+    ``t`` holds ``seq``, ``laps``, ``_guard``, ``_stored_laps`` and the key
+    columns; guarded rows keep their guard as reason.
+    """
     live = t.where(F.col("_guard").isNull())
-    by_key = Window.partitionBy(*SESSION_KEY).orderBy("seq")
+    by_key = Window.partitionBy(*keys).orderBy("seq")
     live = live.withColumn("_epoch", F.sum(F.when(F.col("laps").isNull(), 1).otherwise(0)).over(
         by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    by_epoch = Window.partitionBy(*SESSION_KEY, "_epoch").orderBy("seq") \
+    by_epoch = Window.partitionBy(*keys, "_epoch").orderBy("seq") \
         .rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.max(F.when(F.col("laps") >= MIN_LAPS, F.col("laps"))).over(by_epoch)
     current = F.when(F.col("_epoch") == 0, F.greatest(F.col("_stored_laps"), earlier)).otherwise(earlier)
@@ -198,7 +206,7 @@ def judge_lap_reports(requests: DataFrame, stored_keys: DataFrame) -> DataFrame:
                            .when(current.isNotNull() & (F.col("laps") < current), "laps_decrease")
                            .when(F.col("laps") < MIN_LAPS, "min_laps"))
     dead = t.where(F.col("_guard").isNotNull()).withColumn("_reason", F.col("_guard"))
-    cols = ["seq", *SESSION_KEY, "laps", "_reason"]
+    cols = ["seq", *keys, "laps", "_reason"]
     return live.select(*cols).unionByName(dead.select(*cols))
 
 

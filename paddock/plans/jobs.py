@@ -7,6 +7,8 @@ shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.operators import reports
@@ -394,3 +396,50 @@ def approx_laps_percentiles_per_class(spark: SparkSession, tables_dir: str) -> D
 
 def approx_top_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _sketches().top_bikes(load_table(spark, tables_dir, "sessions"))
+
+
+# The six logs together ----------------------------------------------------------
+
+LOG_NAMES = ["class_requests", "rider_requests", "session_requests", "lap_requests",
+             "rider_removals", "class_removals"]
+
+
+def run_command_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                    next_id: int | None = None) -> dict[str, DataFrame]:
+    """Apply every request of the six logs in seq order; return outcomes and final tables.
+
+    ``work_dir`` keeps every intermediate result; running again with the same
+    folder after a stop resumes after the last finished step.  By default it
+    is a folder under the shared checkpoint folder named after the input
+    files (paths, sizes, modification times) and ``next_id``, so a stopped run
+    resumes, and the outcome, table and count queries share one run.
+    """
+    from paddock.operators import command_log
+    from paddock.sources.store import fresh_dir
+    from paddock.sources.tables import load_log
+    from paddock.sources.store import shared_root
+    from paddock.sources.tables import table_path
+    logs = {name: load_log(spark, tables_dir, name) for name in LOG_NAMES}
+    if work_dir is None:
+        inputs = [table_path(tables_dir, n) for n in ["classes", "riders", "bikes", "sessions", *LOG_NAMES]]
+        tag = command_log.fingerprint(spark, inputs, next_id)
+        work_dir = os.path.join(shared_root(spark), "paddock", f"command_log-{tag}")
+    steps = command_log.Steps(spark, work_dir)
+    return command_log.apply_command_log(load_db(spark, tables_dir), logs, steps, next_id=next_id)
+
+
+def apply_command_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_command_log(spark, tables_dir)["outcomes"]
+
+
+def command_log_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_command_log(spark, tables_dir)["sessions"]
+
+
+def command_log_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_command_log(spark, tables_dir)["riders"]
+
+
+def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paddock.operators import command_log
+    return command_log.outcome_counts(run_command_log(spark, tables_dir)["outcomes"])
