@@ -87,6 +87,19 @@ def generate_fleet(db: Db, n: int = 20, as_of: _dt.date | None = None) -> tuple[
 ADD_RIDERS_CODES = {"null_name": -1, "unknown_class": -2, "width_name": RULE_BROKEN, "name_length": RULE_BROKEN}
 
 
+def judge_rider_requests(db: Db, requests: DataFrame) -> DataFrame:
+    """Outcomes of registrations, row by row, with ``name`` and the class key ``_cid``."""
+    r = requests.select("seq", "name", "class_id").withColumn("_cid", request_class_id("class_id"))
+    t = r.join(_class_keys(db.classes), "_cid", "left")
+    reason = (F.when(F.col("name").isNull(), "null_name")
+              .when(F.col("_cid").isNull() | (code_points("_cid") > CLASS_ID_WIDTH)
+                    | F.col("_class_stored").isNull(), "unknown_class")
+              .when(code_points("name") > NAME_WIDTH, "width_name")
+              .when(code_points(stored_key("name")) <= NAME_MIN_LENGTH, "name_length"))
+    return t.withColumn("_reason", reason).select(
+        *outcome_columns("add_riders", ADD_RIDERS_CODES), "name", "_cid")
+
+
 def add_riders(db: Db, requests: DataFrame, next_id: int | None = None) -> tuple[Db, DataFrame]:
     """Register riders; accepted requests get dense rising ids in seq order.
 
@@ -96,16 +109,7 @@ def add_riders(db: Db, requests: DataFrame, next_id: int | None = None) -> tuple
     judged requests are checkpointed first so the numbering reads fixed data.
     """
     start = db.resolved_next_rider_id() if next_id is None else int(next_id)
-    r = requests.select("seq", "name", "class_id").withColumn("_cid", request_class_id("class_id"))
-    t = r.join(_class_keys(db.classes), "_cid", "left")
-    reason = (F.when(F.col("name").isNull(), "null_name")
-              .when(F.col("_cid").isNull() | (code_points("_cid") > CLASS_ID_WIDTH)
-                    | F.col("_class_stored").isNull(), "unknown_class")
-              .when(code_points("name") > NAME_WIDTH, "width_name")
-              .when(code_points(stored_key("name")) <= NAME_MIN_LENGTH, "name_length"))
-    judged = t.withColumn("_reason", reason).select(
-        *outcome_columns("add_riders", ADD_RIDERS_CODES), "name", "_cid")
-    judged = judged.checkpoint(eager=True)
+    judged = judge_rider_requests(db, requests).checkpoint(eager=True)
     parts = int(db.riders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = dense_positions(judged.where(F.col("status") == 0).select("seq"), "seq", "_pos", parts)
     outcomes = judged.join(numbered, "seq", "left").withColumn(

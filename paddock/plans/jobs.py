@@ -443,3 +443,78 @@ def command_log_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paddock.operators import command_log
     return command_log.outcome_counts(run_command_log(spark, tables_dir)["outcomes"])
+
+
+# Streams ------------------------------------------------------------------------
+# Each job streams its log (or the sessions table) from the tables folder into
+# a fresh state folder, takes every row available now, and returns the
+# figures or outcomes as they stand once the stream has caught up.  Running a
+# stream again with the same state folder resumes from its checkpoint.
+
+def _stream_state(spark: SparkSession, job: str) -> str:
+    from paddock.sources.store import fresh_dir
+    return fresh_dir(spark, job)
+
+
+def stream_add_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paddock.sources.tables import table_path
+    from paddock.streaming import requests
+    db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_add_sessions")
+    requests.stream_add_sessions(spark, db, table_path(tables_dir, "session_requests"), state)
+    return requests.booking_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)
+
+
+def stream_update_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paddock.sources.tables import table_path
+    from paddock.streaming import requests
+    db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_update_laps")
+    requests.stream_update_laps(spark, db, table_path(tables_dir, "lap_requests"), state)
+    return requests.lap_outcomes(spark, state)
+
+
+def stream_add_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paddock.sources.tables import table_path
+    from paddock.streaming import requests
+    db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_add_riders")
+    requests.stream_add_riders(spark, db, table_path(tables_dir, "rider_requests"), state)
+    return requests.rider_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS, "rider_id")
+
+
+def stream_remove_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paddock.sources.tables import table_path
+    from paddock.streaming import requests
+    db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_remove_riders")
+    requests.stream_remove_riders(spark, db, table_path(tables_dir, "rider_removals"), state)
+    return requests.removal_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)
+
+
+def stream_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paddock.sources.tables import table_path
+    from paddock.streaming import figures
+    state = _stream_state(spark, "stream_request_counts")
+    figures.stream_request_counts(spark, {n: table_path(tables_dir, n) for n in LOG_NAMES}, state)
+    return figures.current_request_counts(spark, state)
+
+
+def stream_session_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paddock.sources.tables import table_path
+    from paddock.streaming import figures
+    state = _stream_state(spark, "stream_session_audit")
+    figures.stream_session_audit(spark, table_path(tables_dir, "sessions"), state)
+    return figures.current_session_audit(spark, load_db(spark, tables_dir), state)
+
+
+def stream_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paddock.sources.tables import table_path
+    from paddock.streaming import figures
+    state = _stream_state(spark, "stream_summary")
+    figures.stream_summary(spark, table_path(tables_dir, "sessions"), state)
+    return figures.current_summary(spark, load_table(spark, tables_dir, "riders"), state)
+
+
+def stream_daily_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paddock.sources.tables import table_path
+    from paddock.streaming import figures
+    state = _stream_state(spark, "stream_daily_sessions")
+    figures.stream_daily_sessions(spark, table_path(tables_dir, "sessions"), state)
+    return figures.current_daily_sessions(spark, state)
