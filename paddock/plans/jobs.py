@@ -518,3 +518,20 @@ def stream_daily_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = _stream_state(spark, "stream_daily_sessions")
     figures.stream_daily_sessions(spark, table_path(tables_dir, "sessions"), state)
     return figures.current_daily_sessions(spark, state)
+
+
+# Learned lap behaviour ------------------------------------------------------------
+
+MODEL_SEED = 17
+
+
+def predict_missing_laps(spark: SparkSession, tables_dir: str, seed: int = MODEL_SEED) -> DataFrame:
+    from paddock.operators import models
+    return models.predict_missing_laps(load_table(spark, tables_dir, "sessions"), seed)
+
+
+def flag_implausible_laps(spark: SparkSession, tables_dir: str, seed: int = MODEL_SEED) -> DataFrame:
+    from paddock.operators import models
+    from paddock.sources.tables import load_log
+    return models.flag_implausible_laps(load_table(spark, tables_dir, "sessions"),
+                                        load_log(spark, tables_dir, "lap_requests"), seed)
