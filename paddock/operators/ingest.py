@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from paddock.db import Db
 from paddock.functions.joins import broadcast_if_small
 from paddock.functions.keys import code_points, request_bike_id, request_class_id, stored_key
+from paddock.functions.scans import Running, running
 from paddock.operators.outcomes import dense_positions, first_seq, outcome_columns
 from paddock.schema import (BIKE_BRANDS, BIKE_ID_WIDTH, BIKE_SLOTS, BOOKING_FLOOR, CLASS_DESCRIPTION_WIDTH,
                             CLASS_ID_WIDTH, INITIAL_LAPS, MIN_LAPS, NAME_MIN_LENGTH, NAME_WIDTH, RULE_BROKEN)
@@ -196,15 +197,16 @@ def judge_in_key_order(t: DataFrame, keys: list[str]) -> DataFrame:
     """The laps rule per key in seq order, for rows whose ``_guard`` is null.
 
     ``t`` holds ``seq``, ``laps``, ``_guard``, ``_stored_laps`` and the key
-    columns; guarded rows keep their guard as reason.
+    columns; guarded rows keep their guard as reason.  The running count of
+    null reports and the running maximum are computed with
+    :func:`paddock.functions.scans.running`, so a session key reported
+    millions of times is still spread over many tasks.
     """
     live = t.where(F.col("_guard").isNull())
-    by_key = Window.partitionBy(*keys).orderBy("seq")
-    live = live.withColumn("_epoch", F.sum(F.when(F.col("laps").isNull(), 1).otherwise(0)).over(
-        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    by_epoch = Window.partitionBy(*keys, "_epoch").orderBy("seq") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.max(F.when(F.col("laps") >= MIN_LAPS, F.col("laps"))).over(by_epoch)
+    live = running(live, keys, ["seq"], [Running("_epoch", "sum", F.when(F.col("laps").isNull(), 1).otherwise(0))])
+    live = running(live, [*keys, "_epoch"], ["seq"],
+                   [Running("_earlier", "max", F.when(F.col("laps") >= MIN_LAPS, F.col("laps")), exclusive=True)])
+    earlier = F.col("_earlier")
     current = F.when(F.col("_epoch") == 0, F.greatest(F.col("_stored_laps"), earlier)).otherwise(earlier)
     live = live.withColumn("_reason", F.when(F.col("laps").isNull(), F.lit(None).cast("string"))
                            .when(current.isNotNull() & (F.col("laps") < current), "laps_decrease")
