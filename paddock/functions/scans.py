@@ -16,6 +16,11 @@ a hot key over many tasks:
 
 The range-partitioned rows are checkpointed to the shared checkpoint folder,
 which fixes each row's partition and cuts the lineage.
+
+Spreading costs a checkpoint, a sampling pass and an extra shuffle, so it is
+used only when some key holds more than ``HOT_KEY_ROWS`` rows; otherwise a
+plain window is planned.  Callers that already know the largest group size
+pass ``spread`` themselves and skip the check.
 """
 
 from __future__ import annotations
@@ -24,6 +29,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+# Largest number of rows of one key that a single window task may take.
+HOT_KEY_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -48,9 +56,31 @@ def _combine(op: str, carry: Column, local: Column) -> Column:
     return F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(carry + local)
 
 
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows of the most frequent key (a grouped count with map-side partial counts)."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def _windowed(df: DataFrame, keys: list[str], order: list[str], specs: list[Running]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    inc, exc = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
+    for s in specs:
+        df = df.withColumn(s.name, _agg(s.op, s.value).over(exc if s.exclusive else inc))
+    return df
+
+
 def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Running],
-            partitions: int | None = None) -> DataFrame:
-    """Add each spec's running aggregate per ``keys`` in ``order`` (see the module docstring)."""
+            partitions: int | None = None, spread: bool | None = None) -> DataFrame:
+    """Add each spec's running aggregate per ``keys`` in ``order`` (see the module docstring).
+
+    ``spread`` forces (True) or skips (False) splitting keys over tasks; by
+    default keys are split only when one holds more than ``HOT_KEY_ROWS``.
+    """
+    if spread is None:
+        spread = largest_group(df, keys) > HOT_KEY_ROWS
+    if not spread:
+        return _windowed(df, keys, order, specs)
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = {s.name: f"_v_{i}" for i, s in enumerate(specs)}

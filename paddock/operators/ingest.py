@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from paddock.db import Db
 from paddock.functions.joins import broadcast_if_small
 from paddock.functions.keys import code_points, request_bike_id, request_class_id, stored_key
-from paddock.functions.scans import Running, running
+from paddock.functions.scans import HOT_KEY_ROWS, Running, largest_group, running
 from paddock.operators.outcomes import dense_positions, first_seq, outcome_columns
 from paddock.schema import (BIKE_BRANDS, BIKE_ID_WIDTH, BIKE_SLOTS, BOOKING_FLOOR, CLASS_DESCRIPTION_WIDTH,
                             CLASS_ID_WIDTH, INITIAL_LAPS, MIN_LAPS, NAME_MIN_LENGTH, NAME_WIDTH, RULE_BROKEN)
@@ -193,7 +193,7 @@ def judge_lap_reports(requests: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return judge_in_key_order(t.withColumn("_guard", guard), SESSION_KEY)
 
 
-def judge_in_key_order(t: DataFrame, keys: list[str]) -> DataFrame:
+def judge_in_key_order(t: DataFrame, keys: list[str], spread: bool | None = None) -> DataFrame:
     """The laps rule per key in seq order, for rows whose ``_guard`` is null.
 
     ``t`` holds ``seq``, ``laps``, ``_guard``, ``_stored_laps`` and the key
@@ -203,9 +203,12 @@ def judge_in_key_order(t: DataFrame, keys: list[str]) -> DataFrame:
     millions of times is still spread over many tasks.
     """
     live = t.where(F.col("_guard").isNull())
-    live = running(live, keys, ["seq"], [Running("_epoch", "sum", F.when(F.col("laps").isNull(), 1).otherwise(0))])
+    spread = largest_group(live, keys) > HOT_KEY_ROWS if spread is None else spread
+    live = running(live, keys, ["seq"], [Running("_epoch", "sum", F.when(F.col("laps").isNull(), 1).otherwise(0))],
+                   spread=spread)
     live = running(live, [*keys, "_epoch"], ["seq"],
-                   [Running("_earlier", "max", F.when(F.col("laps") >= MIN_LAPS, F.col("laps")), exclusive=True)])
+                   [Running("_earlier", "max", F.when(F.col("laps") >= MIN_LAPS, F.col("laps")), exclusive=True)],
+                   spread=spread)
     earlier = F.col("_earlier")
     current = F.when(F.col("_epoch") == 0, F.greatest(F.col("_stored_laps"), earlier)).otherwise(earlier)
     live = live.withColumn("_reason", F.when(F.col("laps").isNull(), F.lit(None).cast("string"))

@@ -75,6 +75,35 @@ def laps_percentiles_per_class(db: Db) -> DataFrame:
         "class_id", "n", *[F.col(name).cast("int").alias(name) for name in PERCENTILES])
 
 
+def class_lap_limits(db: Db, q: float = 0.99) -> DataFrame:
+    """Per class, a suggested lap limit (the q-th percentile) and who rides over it.
+
+    Columns: class_id, n (sessions with laps), lap_limit, sessions_over and
+    riders_over (sessions, and distinct riders, with more laps than the
+    limit).  Built on the same per-rider lap histogram as the percentiles.
+    """
+    classes = db.classes.where(F.col("class_id").isNotNull()).select(
+        stored_key("class_id").alias("class_id")).distinct()
+    membership = db.riders.where(F.col("class_id").isNotNull()).select(
+        "rider_id", stored_key("class_id").alias("class_id")).distinct().join(classes, "class_id", "left_semi")
+    per_rider = (db.sessions.where(F.col("laps").isNotNull() & F.col("rider_id").isNotNull())
+                 .groupBy("rider_id", "laps").agg(F.count(F.lit(1)).alias("c"))).join(membership, "rider_id")
+    hist = per_rider.groupBy("class_id", "laps").agg(F.sum("c").alias("c"))
+    running = Window.partitionBy("class_id").orderBy("laps").rowsBetween(Window.unboundedPreceding, 0)
+    limits = (hist.select("class_id", "laps", F.sum("c").over(running).alias("upto"),
+                          F.sum("c").over(Window.partitionBy("class_id")).alias("n"))
+              .groupBy("class_id").agg(F.first("n").alias("n"), F.min(
+                  F.when(F.col("upto") >= F.ceil(F.col("n") * F.lit(q)), F.col("laps"))).alias("lap_limit")))
+    over = (per_rider.join(limits.select("class_id", "lap_limit"), "class_id")
+            .where(F.col("laps") > F.col("lap_limit"))
+            .groupBy("class_id").agg(F.sum("c").alias("sessions_over"),
+                                     F.countDistinct("rider_id").alias("riders_over")))
+    return limits.join(over, "class_id", "left").select(
+        "class_id", F.col("n").cast("long").alias("n"), F.col("lap_limit").cast("int").alias("lap_limit"),
+        F.coalesce("sessions_over", F.lit(0)).cast("long").alias("sessions_over"),
+        F.coalesce("riders_over", F.lit(0)).cast("long").alias("riders_over"))
+
+
 def top_bikes(sessions: DataFrame, k: int = TOP_BIKES) -> DataFrame:
     """The k most-booked bikes with their session counts.
 
@@ -122,3 +151,19 @@ select rtrim(bike_id) as bike_id, count(*)::bigint as sessions_estimate
 from sessions where bike_id is not null group by 1
 order by sessions_estimate desc, bike_id limit 20
 """
+
+CLASS_LAP_LIMITS_SQL = """
+with c as (select distinct rtrim(class_id) as class_id from classes where class_id is not null),
+     m as (select distinct rider_id, rtrim(class_id) as class_id from riders
+           where class_id is not null and rtrim(class_id) in (select class_id from c)),
+     v as (select m.class_id, s.rider_id, s.laps from sessions s join m using (rider_id) where s.laps is not null),
+     r as (select class_id, laps, row_number() over (partition by class_id order by laps) as rk,
+                  count(*) over (partition by class_id) as n from v),
+     l as (select class_id, max(n) as n, min(laps) filter (where rk >= ceil(0.99 * n)) as lap_limit
+           from r group by class_id)
+select l.class_id, l.n::bigint as n, l.lap_limit::int as lap_limit,
+       (select count(*) from v where v.class_id = l.class_id and v.laps > l.lap_limit)::bigint as sessions_over,
+       (select count(distinct rider_id) from v where v.class_id = l.class_id and v.laps > l.lap_limit)::bigint
+           as riders_over
+from l
+"""

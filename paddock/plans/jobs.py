@@ -394,6 +394,10 @@ def approx_laps_percentiles_per_class(spark: SparkSession, tables_dir: str) -> D
     return _sketches().laps_percentiles_per_class(load_db(spark, tables_dir))
 
 
+def class_lap_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sketches().class_lap_limits(load_db(spark, tables_dir))
+
+
 def approx_top_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _sketches().top_bikes(load_table(spark, tables_dir, "sessions"))
 

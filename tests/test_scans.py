@@ -23,7 +23,7 @@ def skewed(spark):
 def test_running_equals_window(spark, skewed, parts):
     specs = [Running("s_inc", "sum", F.col("v")), Running("s_exc", "sum", F.col("v"), exclusive=True),
              Running("m_inc", "max", F.col("v")), Running("m_exc", "max", F.col("v"), exclusive=True)]
-    got = running(skewed, ["k", "k2"], ["seq"], specs, partitions=parts)
+    got = running(skewed, ["k", "k2"], ["seq"], specs, partitions=parts, spread=True)
     w = Window.partitionBy("k", "k2").orderBy("seq")
     inc, exc = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
     want = skewed.select("k", "k2", "seq", "v", F.sum("v").over(inc).alias("s_inc"),
@@ -33,6 +33,37 @@ def test_running_equals_window(spark, skewed, parts):
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == \
         sorted(map(tuple, want.select(*cols).collect()), key=str)
     if parts > 1:
-        hot_tasks = (running(skewed, ["k", "k2"], ["seq"], specs[:1], partitions=parts)
+        hot_tasks = (running(skewed, ["k", "k2"], ["seq"], specs[:1], partitions=parts, spread=True)
                      .where("k = 'hot'").select(F.spark_partition_id()).distinct().count())
         assert hot_tasks > 1
+
+
+def test_small_keys_use_a_plain_window(spark, skewed):
+    specs = [Running("s", "sum", F.col("v"))]
+    plain = running(skewed, ["k"], ["seq"], specs)
+    assert "RepartitionByRange" not in plain._jdf.queryExecution().logical().toString()
+    spread = running(skewed, ["k"], ["seq"], specs, partitions=5, spread=True)
+    assert sorted(map(tuple, plain.select("k", "seq", "s").collect()), key=str) == \
+        sorted(map(tuple, spread.select("k", "seq", "s").collect()), key=str)
+
+
+def test_lap_rule_spread_equals_plain(spark, odd_dir, monkeypatch):
+    from paddock.operators import ingest
+    from paddock.plans import jobs
+    from tests.compare import rows
+    plain = jobs.run_update_laps(spark, odd_dir)
+    monkeypatch.setattr(ingest, "HOT_KEY_ROWS", 0)
+    spread = jobs.run_update_laps(spark, odd_dir)
+    assert rows(spread["outcomes"]) == rows(plain["outcomes"])
+    assert rows(spread["sessions"]) == rows(plain["sessions"])
+
+
+def test_command_log_spread_equals_plain(spark, small_dir, monkeypatch, tmp_path):
+    from paddock.operators import command_log
+    from paddock.plans import jobs
+    from tests.compare import rows
+    plain = jobs.run_command_log(spark, small_dir, work_dir=str(tmp_path / "plain"))
+    monkeypatch.setattr(command_log, "HOT_KEY_ROWS", 0)
+    spread = jobs.run_command_log(spark, small_dir, work_dir=str(tmp_path / "spread"))
+    assert rows(spread["outcomes"]) == rows(plain["outcomes"])
+    assert rows(spread["sessions"]) == rows(plain["sessions"])

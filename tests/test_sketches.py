@@ -85,6 +85,7 @@ def test_top_bikes_bounds(spark, request, where):
     ("approx_distinct_riders_per_day", "DISTINCT_RIDERS_PER_DAY_SQL"),
     ("approx_laps_percentiles_per_class", "LAPS_PERCENTILES_PER_CLASS_SQL"),
     ("approx_top_bikes", "TOP_BIKES_SQL"),
+    ("class_lap_limits", "CLASS_LAP_LIMITS_SQL"),
 ])
 def test_matches_reference_sql(spark, request, where, job, sql):
     from paddock.operators import sketches
