@@ -190,7 +190,8 @@ def judge_lap_reports(requests: DataFrame, stored_keys: DataFrame) -> DataFrame:
              .when(F.col("bike_id").isNull(), "null_bike")
              .when(F.col("session_date").isNull(), "null_date")
              .when(F.col("_exists").isNull(), "unknown_session"))
-    return judge_in_key_order(t.withColumn("_guard", guard), SESSION_KEY)
+    spread = largest_group(r, SESSION_KEY) > HOT_KEY_ROWS
+    return judge_in_key_order(t.withColumn("_guard", guard), SESSION_KEY, spread)
 
 
 def judge_in_key_order(t: DataFrame, keys: list[str], spread: bool | None = None) -> DataFrame:
