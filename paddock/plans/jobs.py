@@ -492,6 +492,22 @@ def stream_remove_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.removal_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)
 
 
+def stream_load_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paddock.sources.tables import table_path
+    from paddock.streaming import requests
+    db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_load_classes")
+    requests.stream_load_classes(spark, db, table_path(tables_dir, "class_requests"), state)
+    return requests.class_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)
+
+
+def stream_remove_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from paddock.sources.tables import table_path
+    from paddock.streaming import requests
+    db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_remove_classes")
+    requests.stream_remove_classes(spark, db, table_path(tables_dir, "class_removals"), state)
+    return requests.class_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)
+
+
 def stream_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paddock.sources.tables import table_path
     from paddock.streaming import figures

@@ -1,8 +1,9 @@
-"""Write jobs fed by request logs read as streams: bookings, lap reports, riders, removals.
+"""Write jobs fed by request logs read as streams: bookings, lap reports, riders, removals, classes.
 
 Rows may arrive in any order.  A request's outcome depends only on the stored
 tables and on the requests that share its key (the bike and instant of a
-booking, the session key of a lap report, the rider of a removal), so each
+booking, the session key of a lap report, the rider of a removal, the class
+id of a class registration or removal), so each
 micro-batch re-judges just the keys it touches, over every request of those
 keys that has arrived so far, with the batch job's own rules.  The newest
 judgement of each seq wins on read, so a late row with a lower seq revises
@@ -19,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paddock.db import Db
-from paddock.functions.keys import request_bike_id
+from paddock.functions.joins import broadcast_if_small
+from paddock.functions.keys import request_bike_id, request_class_id, stored_key
 from paddock.operators import ingest, removal
 from paddock.operators.outcomes import dense_positions
 from paddock.schema import INITIAL_LAPS, LOGS
@@ -171,3 +173,64 @@ def after_removals(spark: SparkSession, db: Db, state_dir: str) -> Db:
 def _schema(spark: SparkSession, ddl: str):
     from pyspark.sql.types import _parse_datatype_string
     return _parse_datatype_string(ddl)
+
+
+# Class registrations and removals -----------------------------------------------
+
+CLASS_OUTCOME_SCHEMA = "seq bigint, status int, reason string, message string, _cid string, " \
+                       "class_description string"
+
+
+def _class_touched(state: BatchState, log: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    arrived = _arrive(state, log, batch, batch_id).withColumn("_cid", request_class_id("class_id"))
+    return null_safe_semi(arrived, batch.select(request_class_id("class_id").alias("_cid")), ["_cid"])
+
+
+def stream_load_classes(spark: SparkSession, db: Db, source: str, state_dir: str,
+                        max_files_per_trigger: int | None = None) -> None:
+    """Class registrations, re-judged per class id as requests arrive."""
+    state = BatchState(spark, state_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = _class_touched(state, "class_requests", batch, batch_id)
+        _, outcomes = ingest.load_classes(db, touched.drop("_cid"))
+        state.write("outcomes", outcomes.join(touched.select("seq", "_cid", "class_description"), "seq"),
+                    batch_id)
+
+    run(read_stream(spark, source, LOGS["class_requests"], max_files_per_trigger), state_dir, handle)
+
+
+def class_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
+    return latest(BatchState(spark, state_dir).read("outcomes", _schema(spark, CLASS_OUTCOME_SCHEMA)), ["seq"])
+
+
+def loaded_classes(spark: SparkSession, db: Db, state_dir: str) -> DataFrame:
+    """The stored classes plus every registration accepted so far."""
+    accepted = class_outcomes(spark, state_dir).where(F.col("status") == 0)
+    return db.classes.unionByName(accepted.select(F.col("_cid").alias("class_id"), "class_description"))
+
+
+def stream_remove_classes(spark: SparkSession, db: Db, source: str, state_dir: str,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Class removals, re-judged per class id as requests arrive."""
+    state = BatchState(spark, state_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = _class_touched(state, "class_removals", batch, batch_id)
+        _, outcomes = removal.remove_classes(db, touched.drop("_cid"))
+        state.write("outcomes", outcomes.join(touched.select("seq", "_cid"), "seq")
+                    .withColumn("class_description", F.lit(None).cast("string")), batch_id)
+
+    run(read_stream(spark, source, LOGS["class_removals"], max_files_per_trigger), state_dir, handle)
+
+
+def after_class_removals(spark: SparkSession, db: Db, state_dir: str) -> Db:
+    """Classes, riders and sessions left by the class removals accepted so far (cascading)."""
+    gone = broadcast_if_small(class_outcomes(spark, state_dir).where(F.col("status") == 0)
+                              .select(F.col("_cid").alias("_gone")).distinct())
+    classes = db.classes.join(gone, stored_key(db.classes["class_id"]) == F.col("_gone"), "left_anti")
+    riders = db.riders.join(gone, stored_key(db.riders["class_id"]) == F.col("_gone"), "left_anti")
+    removed = db.riders.join(gone, stored_key(db.riders["class_id"]) == F.col("_gone"), "left_semi") \
+        .select("rider_id").distinct()
+    sessions = db.sessions.join(removed, "rider_id", "left_anti").select(*db.sessions.columns)
+    return db.with_(classes=classes, riders=riders, sessions=sessions)

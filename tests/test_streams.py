@@ -111,6 +111,31 @@ def test_remove_riders(spark, request, tmp_path, where):
     assert rows(left.sessions) == rows(run["sessions"])
 
 
+@pytest.mark.parametrize("where", DIRS)
+def test_load_classes(spark, request, tmp_path, where):
+    d = request.getfixturevalue(where)
+    db = load_db(spark, d)
+    state = feed(tmp_path, f"{d}/class_requests.parquet",
+                 lambda src, st: requests.stream_load_classes(spark, db, src, st, max_files_per_trigger=1))
+    run = jobs.run_load_classes(spark, d)
+    assert rows(requests.class_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)) == rows(run["outcomes"])
+    assert rows(requests.loaded_classes(spark, db, state)) == rows(run["classes"])
+
+
+@pytest.mark.parametrize("where", DIRS)
+def test_remove_classes(spark, request, tmp_path, where):
+    d = request.getfixturevalue(where)
+    db = load_db(spark, d)
+    state = feed(tmp_path, f"{d}/class_removals.parquet",
+                 lambda src, st: requests.stream_remove_classes(spark, db, src, st, max_files_per_trigger=1))
+    run = jobs.run_remove_classes(spark, d)
+    assert rows(requests.class_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)) == rows(run["outcomes"])
+    left = requests.after_class_removals(spark, db, state)
+    assert rows(left.classes) == rows(run["classes"])
+    assert rows(left.riders) == rows(run["riders"])
+    assert rows(left.sessions) == rows(run["sessions"])
+
+
 @pytest.mark.parametrize("where", DIRS)
 def test_summary(spark, request, tmp_path, where):
     d = request.getfixturevalue(where)
@@ -164,12 +189,13 @@ def test_request_counts(spark, request, tmp_path, where):
     ("stream_add_riders", "ADD_RIDERS_SQL"), ("stream_remove_riders", "REMOVE_RIDERS_SQL"),
     ("stream_request_counts", "REQUEST_COUNTS_SQL"), ("stream_summary", "SUMMARY_ALL_SQL"),
     ("stream_daily_sessions", "DAILY_SESSIONS_SQL"),
+    ("stream_load_classes", "LOAD_CLASSES_SQL"), ("stream_remove_classes", "REMOVE_CLASSES_SQL"),
 ])
 def test_whole_log_matches_reference_sql(spark, small_dir, job, sql):
     from paddock.operators import analytics, ingest, removal, reports
     from tests.compare import same_rows
     source = {"ADD_SESSIONS_SQL": ingest, "UPDATE_LAPS_SQL": ingest, "ADD_RIDERS_SQL": ingest,
               "REMOVE_RIDERS_SQL": removal, "REQUEST_COUNTS_SQL": figures, "SUMMARY_ALL_SQL": reports,
-              "DAILY_SESSIONS_SQL": analytics}[sql]
+              "DAILY_SESSIONS_SQL": analytics, "LOAD_CLASSES_SQL": ingest, "REMOVE_CLASSES_SQL": removal}[sql]
     ok, why = same_rows(getattr(jobs, job)(spark, small_dir), small_dir, getattr(source, sql))
     assert ok, why
