@@ -98,10 +98,12 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
         if s.exclusive:
             t = t.withColumn(f"_exc_{s.name}", _agg(s.op, F.col(vals[s.name])).over(exc))
 
+    # A piece's total is added up from its values: with ties in the order, no row's running
+    # value need be the total.
     key = F.struct(*[F.col(k) for k in keys])
-    last = F.max(F.struct(key.alias("k"), *[F.col(o) for o in order],
-                          *[F.col(f"_inc_{s.name}").alias(s.name) for s in specs]))
-    summary = t.groupBy("_part").agg(F.min(key).alias("_first"), last.alias("_last"))
+    totals = t.groupBy("_part", *keys).agg(*[_agg(s.op, F.col(vals[s.name])).alias(s.name) for s in specs])
+    last = F.max(F.struct(key.alias("k"), *[F.col(s.name) for s in specs]))
+    summary = totals.groupBy("_part").agg(F.min(key).alias("_first"), last.alias("_last"))
     p, q = summary.alias("p"), summary.alias("q")
     carries = (p.join(q, (F.col("q._part") < F.col("p._part")) & F.col("q._last.k").eqNullSafe(F.col("p._first")))
                .groupBy(F.col("p._part").alias("_part"), F.col("p._first").alias("_first"))

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from paddock.functions.keys import stored_key
+from paddock.functions.keys import request_bike_id, stored_key
 from paddock.schema import MIN_LAPS
 
 # Shrinkage strengths tried; None stands for "the overall median only".
@@ -137,7 +137,7 @@ def flag_implausible_laps(sessions: DataFrame, lap_requests: DataFrame, seed: in
     bike_model = fit(by_bike.select("session_date", "rider_id", "bike_id", "laps"), seed)
     rider_scale = _spread(rider_model.expected(rows))
     bike_scale = _spread(bike_model.expected(by_bike))
-    r = lap_requests.select("seq", "rider_id", stored_key("bike_id").alias("bike_id"), "session_date", "laps",
+    r = lap_requests.select("seq", "rider_id", request_bike_id("bike_id").alias("bike_id"), "session_date", "laps",
                             "requested_at")
     r = rider_model.expected(r)
     b = bike_model.expected(r.select("seq", F.col("bike_id").alias("rider_id"))) \

@@ -35,8 +35,8 @@ def first_seq(df: DataFrame, keys: list[str], eligible: Column, name: str = "_fi
 def dense_positions(df: DataFrame, order_col: str, name: str, partitions: int) -> DataFrame:
     """Add ``name``: each row's 0-based position in ascending ``order_col`` (unique).
 
-    ``df`` must be deterministic (for example checkpointed).  Rows are range
-    partitioned and sorted on ``order_col``; a row's position is the row count
+    Rows are range partitioned and sorted on ``order_col`` and checkpointed, as
+    ranges drawn a second time could differ; a row's position is the row count
     of all earlier partitions (a prefix sum over one small row per partition,
     broadcast) plus its index within its own partition.  No step puts all rows
     in one task, unlike a global ``row_number()`` window.
@@ -44,7 +44,7 @@ def dense_positions(df: DataFrame, order_col: str, name: str, partitions: int) -
     ranged = (df.repartitionByRange(partitions, order_col).sortWithinPartitions(order_col)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_part", F.shiftright("_mid", 33)) \
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).checkpoint(eager=True)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", F.coalesce(
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

@@ -210,10 +210,8 @@ def orphan_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Bulk writes ------------------------------------------------------------------
 
-# Default arguments of the fleet job: every code number (0-999) and a fixed
-# stable date, so repeated runs give the same table.
-FLEET_SIZE = 1000
-FLEET_AS_OF = "2027-01-01"
+# Code numbers that the fleet job generates by default.
+FLEET_SIZE = 20
 
 
 def _ops():
@@ -250,7 +248,7 @@ def load_classes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_generate_fleet(spark: SparkSession, tables_dir: str, n: int = FLEET_SIZE,
-                       as_of: str | None = FLEET_AS_OF) -> dict[str, DataFrame]:
+                       as_of: str | None = None) -> dict[str, DataFrame]:
     import datetime as dt
     ingest, _ = _ops()
     day = None if as_of is None else dt.date.fromisoformat(as_of)
@@ -451,8 +449,8 @@ def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams ------------------------------------------------------------------------
 # Each job streams its log (or the sessions table) from the tables folder into
-# a fresh state folder, takes every row available now, and returns the
-# figures or outcomes as they stand once the stream has caught up.  Running a
+# a fresh state folder, takes every row available now, writes the changed tables
+# and returns the figures or outcomes as they stand once the stream has caught up.  Running a
 # stream again with the same state folder resumes from its checkpoint.
 
 def _stream_state(spark: SparkSession, job: str) -> str:
@@ -465,7 +463,8 @@ def stream_add_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paddock.streaming import requests
     db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_add_sessions")
     requests.stream_add_sessions(spark, db, table_path(tables_dir, "session_requests"), state)
-    return requests.booking_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)
+    outcomes = requests.booking_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)
+    return _commit(spark, "stream_add_sessions", outcomes, {"sessions": requests.booked_sessions(spark, db, state)})["outcomes"]
 
 
 def stream_update_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -473,7 +472,8 @@ def stream_update_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paddock.streaming import requests
     db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_update_laps")
     requests.stream_update_laps(spark, db, table_path(tables_dir, "lap_requests"), state)
-    return requests.lap_outcomes(spark, state)
+    outcomes = requests.lap_outcomes(spark, state)
+    return _commit(spark, "stream_update_laps", outcomes, {"sessions": requests.lapped_sessions(spark, db, state)})["outcomes"]
 
 
 def stream_add_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -481,7 +481,8 @@ def stream_add_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paddock.streaming import requests
     db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_add_riders")
     requests.stream_add_riders(spark, db, table_path(tables_dir, "rider_requests"), state)
-    return requests.rider_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS, "rider_id")
+    outcomes = requests.rider_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS, "rider_id")
+    return _commit(spark, "stream_add_riders", outcomes, {"riders": requests.registered_riders(spark, db, state)})["outcomes"]
 
 
 def stream_remove_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,7 +490,8 @@ def stream_remove_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paddock.streaming import requests
     db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_remove_riders")
     requests.stream_remove_riders(spark, db, table_path(tables_dir, "rider_removals"), state)
-    return requests.removal_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)
+    outcomes, left = requests.removal_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS), requests.after_removals(spark, db, state)
+    return _commit(spark, "stream_remove_riders", outcomes, {"riders": left.riders, "sessions": left.sessions})["outcomes"]
 
 
 def stream_load_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -497,7 +499,8 @@ def stream_load_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paddock.streaming import requests
     db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_load_classes")
     requests.stream_load_classes(spark, db, table_path(tables_dir, "class_requests"), state)
-    return requests.class_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)
+    outcomes = requests.class_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)
+    return _commit(spark, "stream_load_classes", outcomes, {"classes": requests.loaded_classes(spark, db, state)})["outcomes"]
 
 
 def stream_remove_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,7 +508,8 @@ def stream_remove_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paddock.streaming import requests
     db, state = load_db(spark, tables_dir), _stream_state(spark, "stream_remove_classes")
     requests.stream_remove_classes(spark, db, table_path(tables_dir, "class_removals"), state)
-    return requests.class_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS)
+    outcomes, left = requests.class_outcomes(spark, state).select(*requests.OUTCOME_COLUMNS), requests.after_class_removals(spark, db, state)
+    return _commit(spark, "stream_remove_classes", outcomes, {"classes": left.classes, "riders": left.riders, "sessions": left.sessions})["outcomes"]
 
 
 def stream_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

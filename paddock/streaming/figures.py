@@ -5,10 +5,6 @@ minima, maxima, and the distinct keys that distinct counts and repeat rules
 need) and writes them under its batch number.  Reading merges the partials, so
 the result does not depend on arrival order, however late a row is, and a
 replayed batch overwrites its own partials instead of counting twice.
-
-The hourly request counts instead use Spark's own windowed aggregation with a
-watermark per log: requests lag by at most three days within their log, so
-hour windows older than that are final and their state is dropped.
 """
 
 from __future__ import annotations
@@ -21,7 +17,7 @@ from paddock.functions.keys import stored_key
 from paddock.operators import quality
 from paddock.operators.reports import session_stats, summary_from_figures
 from paddock.schema import LOGS, SESSIONS
-from paddock.streaming.landing import BatchState, latest, read_stream, run
+from paddock.streaming.landing import BatchState, read_stream, run
 
 
 def _ddl(ddl: str) -> T.StructType:
@@ -154,46 +150,41 @@ def current_session_audit(spark: SparkSession, db: Db, state_dir: str) -> DataFr
 
 # Hourly request counts ------------------------------------------------------------
 
-LATE_BY_AT_MOST = "3 days"
 COUNT_SCHEMA = "kind string, window_start timestamp_ntz, requests bigint"
 
 
-def _as_instant(ntz: str):
-    """The instant whose UTC wall clock is the zone-free time, so hours align exactly."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ntz}`)")
-    return F.timestamp_micros(micros)
-
-
-def _wall_clock(instant: str):
-    """The zone-free time shown by a UTC clock at ``instant``."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+def _hour_of(at: str):
+    """The start of the zone-free hour that holds ``at``."""
+    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    micros = f"timestampdiff(MICROSECOND, {epoch}, `{at}`)"
+    return F.expr(f"timestampadd(MICROSECOND, {micros} - pmod({micros}, 3600000000), {epoch})")
 
 
 def stream_request_counts(spark: SparkSession, sources: dict[str, str], state_dir: str,
                           max_files_per_trigger: int | None = None) -> None:
-    """``sources`` maps each log name to its landing path."""
+    """``sources`` maps each log name to its landing path.
+
+    Each batch writes its own hourly counts, so a request counts however late
+    it arrives and no stream state is held.
+    """
     state = BatchState(spark, state_dir)
-    # One watermark per log: each log keeps its own promise on lateness, and
-    # the union moves on at the pace of the slowest log (Spark's "min" policy).
     streams = [read_stream(spark, path, LOGS[kind], max_files_per_trigger)
-               .select(F.lit(kind).alias("kind"), _as_instant("requested_at").alias("_at"))
-               .withWatermark("_at", LATE_BY_AT_MOST)
+               .select(F.lit(kind).alias("kind"), _hour_of("requested_at").alias("window_start"))
                for kind, path in sources.items()]
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
-    counts = (union.groupBy("kind", F.window("_at", "1 hour").alias("_w"))
-              .agg(F.count(F.lit(1)).alias("requests"))
-              .select("kind", _wall_clock("_w.start").alias("window_start"), "requests"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.write("counts", batch, batch_id)
+        state.write("counts", batch.groupBy("kind", "window_start").agg(F.count(F.lit(1)).alias("requests")), batch_id)
 
-    run(counts, state_dir, handle, output_mode="update")
+    run(union, state_dir, handle)
 
 
 def current_request_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest(BatchState(spark, state_dir).read("counts", _ddl(COUNT_SCHEMA)), ["kind", "window_start"])
+    """Requests per log and hour over every request that has arrived."""
+    return (BatchState(spark, state_dir).read("counts", _ddl(COUNT_SCHEMA))
+            .groupBy("kind", "window_start").agg(F.sum("requests").alias("requests")))
 
 
 # Reference query (DuckDB, over views named after the request logs) stating the

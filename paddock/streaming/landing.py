@@ -22,11 +22,17 @@ BATCH = "batch"
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet stream of ``path``: a landing folder, or one file within a folder."""
+    """A Parquet stream of ``path``: a folder of part files, or one file.
+
+    The file system tells which it is; a table's folder may well be named
+    ``<table>.parquet``.  A path that doesn't exist yet is a folder to come.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet"):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

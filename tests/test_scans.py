@@ -67,3 +67,16 @@ def test_command_log_spread_equals_plain(spark, small_dir, monkeypatch, tmp_path
     spread = jobs.run_command_log(spark, small_dir, work_dir=str(tmp_path / "spread"))
     assert rows(spread["outcomes"]) == rows(plain["outcomes"])
     assert rows(spread["sessions"]) == rows(plain["sessions"])
+
+
+@pytest.mark.parametrize("parts", [3, 41, 97])
+def test_running_totals_with_tied_negative_events(spark, parts):
+    # Made-up events for the test: pairs of -1 share one place in the order.
+    rows = [(k, i // 2, -1 if i % 6 in (2, 3) else 1) for k in range(40) for i in range(60)]
+    events = spark.createDataFrame(rows, "k int, seq int, v int")
+    specs = [Running("s", "sum", F.col("v"))]
+    order = Window.partitionBy("k", "seq")
+    last_of_ties = lambda df: {(r.k, r.seq): r.s for r in df.select(
+        "k", "seq", F.when(F.max("v").over(order) > 0, F.max("s").over(order)).otherwise(F.min("s").over(order)).alias("s")).collect()}
+    assert last_of_ties(running(events, ["k"], ["seq"], specs, partitions=parts, spread=True)) == \
+        last_of_ties(running(events, ["k"], ["seq"], specs, spread=False))

@@ -38,29 +38,6 @@ def feed(tmp_path, src, start):
     return state
 
 
-def land_in_time(src: str, folder: str, first: int, last: int) -> None:
-    """Pieces in requested_at order, each piece's last two days held back into the next piece.
-
-    Held-back rows arrive after later ones, but never more than three days
-    late, as the request logs promise.
-    """
-    import datetime as dt
-    t = pq.read_table(src)
-    t = t.take(pc.sort_indices(t, sort_keys=[("requested_at", "ascending")]))
-    size = -(-t.num_rows // PIECES)
-    at = t.column("requested_at").to_pylist()
-    piece = []
-    for i in range(t.num_rows):
-        p = i // size
-        end = at[min((p + 1) * size, t.num_rows) - 1]
-        late = p + 1 < PIECES and at[i] > end - dt.timedelta(days=2)
-        piece.append(p + 1 if late else p)
-    os.makedirs(folder, exist_ok=True)
-    for i in range(first, last):
-        part = t.filter(pa.array([x == i for x in piece]))
-        pq.write_table(part, os.path.join(folder, f"part-{i:03d}.parquet"))
-
-
 DIRS = ["small_dir", "odd_dir"]
 
 
@@ -172,10 +149,10 @@ def test_request_counts(spark, request, tmp_path, where):
     landing = {n: str(tmp_path / "landing" / n) for n in logs}
     state = str(tmp_path / "state")
     for n in logs:
-        land_in_time(f"{d}/{n}.parquet", landing[n], 0, PIECES // 2)
+        land(f"{d}/{n}.parquet", landing[n], 0, PIECES // 2)
     figures.stream_request_counts(spark, landing, state, max_files_per_trigger=1)
     for n in logs:
-        land_in_time(f"{d}/{n}.parquet", landing[n], PIECES // 2, PIECES)
+        land(f"{d}/{n}.parquet", landing[n], PIECES // 2, PIECES)
     figures.stream_request_counts(spark, landing, state, max_files_per_trigger=1)
     sql = " union all ".join(
         f"select '{n}' as kind, date_trunc('hour', requested_at) as window_start from {n}" for n in logs)
@@ -199,3 +176,25 @@ def test_whole_log_matches_reference_sql(spark, small_dir, job, sql):
               "DAILY_SESSIONS_SQL": analytics, "LOAD_CLASSES_SQL": ingest, "REMOVE_CLASSES_SQL": removal}[sql]
     ok, why = same_rows(getattr(jobs, job)(spark, small_dir), small_dir, getattr(source, sql))
     assert ok, why
+
+
+def test_a_table_in_part_files_streams_like_one_file(spark, small_dir, tmp_path):
+    """A folder named like a table, with its rows in several part files."""
+    for name in ["classes", "riders", "bikes", "sessions", "rider_requests"]:
+        land(f"{small_dir}/{name}.parquet", str(tmp_path / f"{name}.parquet"), 0, PIECES)
+    folder = str(tmp_path)
+    assert rows(jobs.stream_summary(spark, folder)) == rows(jobs.stream_summary(spark, small_dir))
+    assert rows(jobs.stream_add_riders(spark, folder)) == rows(jobs.stream_add_riders(spark, small_dir))
+
+
+def test_requests_count_however_late(spark, odd_dir, tmp_path):
+    """Logs landed in file order over several batches: every row is counted once."""
+    name, landing, state = "lap_requests", str(tmp_path / "landing"), str(tmp_path / "state")
+    t = pq.read_table(f"{odd_dir}/{name}.parquet")
+    t = t.take(pc.sort_indices(t, sort_keys=[("requested_at", "descending")]))
+    os.makedirs(landing)
+    for i in range(PIECES):
+        size = -(-t.num_rows // PIECES)
+        pq.write_table(t.slice(i * size, size), os.path.join(landing, f"part-{i}.parquet"))
+        figures.stream_request_counts(spark, {name: landing}, state)
+    assert sum(r.requests for r in figures.current_request_counts(spark, state).collect()) == t.num_rows

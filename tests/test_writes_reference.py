@@ -1,10 +1,12 @@
+import datetime as dt
+
 import pytest
 
 from paddock.operators import ingest, removal, reports
 from paddock.plans import jobs
 from tests.compare import same_rows
 
-FLEET = {"n": jobs.FLEET_SIZE, "as_of": jobs.FLEET_AS_OF}
+FLEET = {"n": jobs.FLEET_SIZE, "as_of": dt.date.today()}
 
 CASES = [
     ("load_classes", ingest.LOAD_CLASSES_SQL),
