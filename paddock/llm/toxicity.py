@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 from paddock.llm.langid import held_out
 
 # Labelled texts that the lexicon and the match weights are learned from, drawn by a hash of the text.
-TRAINING_ROWS = 16_000
+TRAINING_ROWS = 12_000
 THRESHOLD = 0.3
 
 # Words of four languages (English, German, French, Spanish) that the grammar starts from.
@@ -135,7 +135,8 @@ def learn_stems(texts: DataFrame, least: int = 12, most: int = 20_000) -> dict[s
 
     ``texts`` has ``text`` and ``toxic``.  A longer beginning is listed only
     where its odds differ clearly from those of the listed one it extends, so
-    harmless words under an insulting stem get an entry of their own.  At most
+    harmless words under an insulting stem get an entry of their own.  Where one
+    longer beginning accounts for a shorter one, only the longer is listed.  At most
     ``most`` beginnings, the strongest, reach the driver.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
@@ -154,8 +155,14 @@ def learn_stems(texts: DataFrame, least: int = 12, most: int = 20_000) -> dict[s
              .where(F.col("toxic") + F.col("clean") >= least).withColumn("odds", odds)
              .where("toxic >= 4 and odds > 1.0")
              .orderBy(F.desc("odds"), "start").limit(most).toPandas())
+    seen = dict(zip(table["start"], table["toxic"]))
+    longer: dict[str, int] = {}  # the most that a beginning one letter longer accounts for
+    for start, n in seen.items():
+        longer[start[:-1]] = max(n, longer.get(start[:-1], 0))
     stems: dict[str, float] = {}
     for start, weight in sorted(zip(table["start"], table["odds"]), key=lambda x: (len(x[0]), x[0])):
+        if longer.get(start, 0) >= 0.95 * seen[start]:
+            continue
         above = next((stems[start[:n]] for n in range(len(start) - 1, 2, -1) if start[:n] in stems), 0.0)
         if weight > 2.5 and weight > above + 1.0 or above and weight < above - 2.0:
             stems[start] = float(weight) if weight > 1.5 else 0.0
@@ -179,21 +186,21 @@ def fit_factors(features: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> tu
 def train(texts: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from about ``rows`` of the texts that have a label ``toxic`` of 0 or 1.
 
-    Two thirds teach the lexicon, the rest how much each kind of match counts.
-    Without labels of both kinds the seed words and default factors stand.
+    The same texts teach the lexicon and how much each kind of match counts;
+    the pull towards the default factors keeps the second from trusting the
+    first too much.  Without labels of both kinds the seed words and default factors stand.
     """
     known = texts.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull()).select("text", "toxic")
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
-    limit = int(min(1.0, rows / max(1, known.count())) * (1 << 20)) + 1
-    lexicon = Lexicon(learn_stems(known.where(place < limit * 2 // 3)))
+    sample = known.where(place < int(min(1.0, rows / max(1, known.count())) * (1 << 20)) + 1)
+    lexicon = Lexicon(learn_stems(sample))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = np.array([match_features(t, lexicon) for t in b["text"]]).reshape(-1, len(KINDS))
             yield pd.DataFrame(found, columns=KINDS).assign(toxic=b["toxic"].to_numpy())
 
-    rest = known.where((place >= limit * 2 // 3) & (place < limit))
-    table = rest.mapInPandas(measure, ", ".join(f"{k} double" for k in KINDS) + ", toxic int").toPandas()
+    table = sample.mapInPandas(measure, ", ".join(f"{k} double" for k in KINDS) + ", toxic int").toPandas()
     factors, bias = fit_factors(table[list(KINDS)].to_numpy(), table["toxic"].to_numpy(float))
     return ToxicityModel(lexicon, factors, bias)
 
