@@ -166,7 +166,7 @@ def _passages(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                                         "passage": found.view(np.int64)})
 
     runs = wanted.groupBy("text_key").agg(F.collect_list(F.struct("low", "high", "around")).alias("runs"))
-    return (texts.join(broadcast_if_small(runs, 100_000), "text_key").dropDuplicates(["text_key"]).select("text", "runs")
+    return (texts.join(broadcast_if_small(runs, 100_000), "text_key").select("text", "runs")
             .mapInPandas(joined_frames(cut), "around long, offset long, passage long"))
 
 
@@ -209,8 +209,8 @@ def remove_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     mixed = work.keep(arounds.groupBy("anchor").count().where("count > 1").select("anchor"), "mixed_anchors")
     wanted = arounds.join(broadcast_if_small(mixed), "anchor", "left_semi").select("around", "one.*")
     passages = work.keep(_passages(long, wanted), "passages")
-    twice = (passages.groupBy("passage").agg(F.min("around").alias("a"), F.max("around").alias("b"))
-             .where("a != b").select("passage"))
+    # A passage comes once in its surroundings, or more often if the whole document is repeated.
+    twice = passages.groupBy("passage").count().where("count > 1").select("passage")
     partly = work.keep(passages.join(broadcast_if_small(work.keep(twice, "repeated_passages")), "passage", "left_semi")
                        .groupBy("around").agg(F.min("offset").alias("first"), F.max("offset").alias("last")), "partly")
 
