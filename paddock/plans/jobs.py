@@ -442,6 +442,10 @@ def command_log_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_command_log(spark, tables_dir)["riders"]
 
 
+def command_log_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_command_log(spark, tables_dir)["classes"]
+
+
 def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paddock.operators import command_log
     return command_log.outcome_counts(run_command_log(spark, tables_dir)["outcomes"])
