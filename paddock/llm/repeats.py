@@ -11,8 +11,9 @@ have equal anchors, so nothing is missed.
    then becomes a level; levels of equal size merge into one of twice the size.
 2. Only passages around repeated anchors are looked at again.  Where all copies
    of an anchor have the same surroundings, they are repeated as a whole.
-   Elsewhere one copy of each surrounding is cut into single passages, whose
-   hashes are compared.
+   Elsewhere one copy of each surrounding is cut into parts of ``PART``
+   passages, placed by the anchor.  Bytes that only part of the copies share
+   begin or end inside a part, so single passages are compared there alone.
 3. The bytes that repeated passages cover are removed.
 """
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,9 @@ from paddock.llm.tables import Work
 
 LENGTH, ANCHOR = 400, 128
 BATCHES = 4
+PART = 21
 _CHOICES = LENGTH - ANCHOR + 1
+_RUNS = 1000  # runs hashed together
 _PIECE = 1 << 20  # passages worked on at a time
 _PLACE_BITS = np.uint64(21)
 _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -70,8 +73,8 @@ class Hashes:
 def anchors(text: bytes) -> Iterator[pd.DataFrame]:
     """Runs of passages with one anchor: the places ``low`` to ``high`` where they start, and hashes.
 
-    ``anchor`` hashes the anchor's bytes; ``around`` hashes all bytes of the
-    run's passages and the anchor's place among them.
+    ``anchor`` hashes the anchor's bytes and ``place`` is its distance from
+    ``low``; ``around`` hashes all bytes of the run's passages and ``place``.
     """
     for at in range(0, len(text) - LENGTH + 1, _PIECE):
         data = np.frombuffer(text, np.uint8, min(len(text) - at, _PIECE + LENGTH - 1), at)
@@ -89,8 +92,8 @@ def anchors(text: bytes) -> Iterator[pd.DataFrame]:
         low = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
         high = np.append(low[1:], len(place)) - 1
         around = hashes.of(low, high + LENGTH) ^ ((place[low] - low).astype(np.uint64) * np.uint64(_BASE))
-        yield pd.DataFrame({"low": low + at, "high": high + at, "anchor": grams[place[low]].view(np.int64),
-                            "around": around.view(np.int64)})
+        yield pd.DataFrame({"low": low + at, "high": high + at, "place": place[low] - low,
+                            "anchor": grams[place[low]].view(np.int64), "around": around.view(np.int64)})
 
 
 def sample_suffixes(texts: DataFrame) -> DataFrame:
@@ -102,7 +105,8 @@ def sample_suffixes(texts: DataFrame) -> DataFrame:
                 for part in anchors(text.encode()):
                     yield part.assign(text_key=key)
 
-    return texts.mapInPandas(joined_frames(sample), "text_key long, low long, high long, anchor long, around long")
+    return texts.mapInPandas(joined_frames(sample),
+                             "text_key long, low long, high long, place long, anchor long, around long")
 
 
 def joined_frames(make, rows: int = 100_000):
@@ -153,21 +157,99 @@ class SuffixLevels:
         return out.distinct()
 
 
-def _passages(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``around``, ``offset`` and ``passage`` (its hash) of every passage in the ``wanted`` runs of a text."""
+def _hashed_runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, Hashes]]:
+    """Many runs at a time: their columns, where each one's bytes begin, and the hashes of all their bytes."""
+
+    def together(runs: list[dict], pieces: list[bytes]) -> tuple[pd.DataFrame, np.ndarray, Hashes]:
+        begin = np.cumsum([0, *map(len, pieces[:-1])])
+        return pd.DataFrame(runs), begin, Hashes(np.frombuffer(b"".join(pieces), np.uint8))
+
+    runs, pieces = [], []
+    for b in batches:
+        for text, wanted in zip(b["text"], b["runs"]):
+            data = text.encode()
+            for run in wanted:
+                runs.append(run)
+                pieces.append(data[run["low"]:run["high"] + LENGTH])
+                if len(runs) == _RUNS:
+                    yield together(runs, pieces)
+                    runs, pieces = [], []
+    if runs:
+        yield together(runs, pieces)
+
+
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, number within the row) for ``counts[row]`` entries of every row."""
+    row = np.repeat(np.arange(len(counts)), counts)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def cut_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every run in parts of up to ``PART`` passages, from ``low`` to ``high``.
+
+    Two runs can share a passage of a part only if their ``inner`` are equal,
+    and share all its passages if their ``outer`` are.
+    """
+    for runs, begin, hashes in _hashed_runs(batches):
+        place, last = runs["place"].to_numpy(), (runs["high"] - runs["low"]).to_numpy()
+        lowest = (place - last) // PART
+        row, number = _spread(place // PART - lowest + 1)
+        end = place[row] - (lowest[row] + number) * PART  # the last passage that a whole part would have
+        start = end - PART + 1
+        first, final = np.maximum(start, 0), np.minimum(end, last[row])
+        at = begin[row]
+        yield pd.DataFrame({
+            "text_key": runs["text_key"].to_numpy()[row], "around": runs["around"].to_numpy()[row],
+            "run_low": runs["low"].to_numpy()[row], "first": first, "last": final,
+            "inner": hashes.of(at + end, at + start + LENGTH).view(np.int64),
+            "outer": hashes.of(at + first, at + final + LENGTH).view(np.int64)})
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for text, runs in zip(b["text"], b["runs"]):
-                data = np.frombuffer(text.encode(), np.uint8)
-                for run in runs:
-                    found = Hashes(data[run["low"]:run["high"] + LENGTH]).all(LENGTH)
-                    yield pd.DataFrame({"around": run["around"], "offset": np.arange(len(found)),
-                                        "passage": found.view(np.int64)})
 
-    runs = wanted.groupBy("text_key").agg(F.collect_list(F.struct("low", "high", "around")).alias("runs"))
-    return (texts.join(broadcast_if_small(runs, 100_000), "text_key").select("text", "runs")
-            .mapInPandas(joined_frames(cut), "around long, offset long, passage long"))
+def cut_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The hash of every single passage of the runs, and its ``offset``, counted on from the run's ``first``."""
+    for runs, begin, hashes in _hashed_runs(batches):
+        row, number = _spread((runs["high"] - runs["low"] + 1).to_numpy())
+        at = begin[row] + number
+        yield pd.DataFrame({"around": runs["around"].to_numpy()[row], "offset": runs["first"].to_numpy()[row] + number,
+                            "passage": hashes.of(at, at + LENGTH).view(np.int64)})
+
+
+def _with_runs(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts that ``wanted`` names, each with its ``runs``."""
+    runs = wanted.groupBy("text_key").agg(F.collect_list(F.struct("*")).alias("runs"))
+    return texts.join(broadcast_if_small(runs, 100_000), "text_key").select("text", "runs")
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where("count > 1").select(key)
+
+
+def partly_repeated(texts: DataFrame, wanted: DataFrame, work: Work) -> DataFrame:
+    """``around``, and the ``first`` and ``last`` of its passages that other surroundings hold too.
+
+    All passages of a run hold its anchor, so the bytes that they cover are one
+    span, whichever passages between the two are repeated.
+    """
+    ends = [F.min("first").alias("first"), F.max("last").alias("last")]
+    parts = work.keep(_with_runs(texts, wanted).mapInPandas(
+        cut_parts, "text_key long, around long, run_low long, first long, last long, inner long, outer long"), "parts")
+    whole = work.keep(_repeated(parts, "outer"), "repeated_parts")
+    sure = work.keep(parts.join(broadcast_if_small(whole), "outer", "left_semi").groupBy("around").agg(*ends), "sure")
+
+    # Parts beyond the sure ones may still hold repeated passages; all parts that could share them are compared.
+    known = sure.select("around", F.col("first").alias("sure_first"), F.col("last").alias("sure_last"))
+    shared = work.keep(_repeated(parts, "inner"), "shared_parts")
+    beyond = (parts.join(broadcast_if_small(shared), "inner", "left_semi").join(broadcast_if_small(known), "around", "left")
+              .where("sure_first is null or first < sure_first or last > sure_last").select("inner").distinct())
+    open_parts = parts.join(broadcast_if_small(work.keep(beyond, "open_parts")), "inner", "left_semi").select(
+        "text_key", "around", "first", (F.col("run_low") + F.col("first")).alias("low"),
+        (F.col("run_low") + F.col("last")).alias("high"))
+    passages = work.keep(_with_runs(texts, open_parts).mapInPandas(
+        cut_passages, "around long, offset long, passage long"), "passages")
+    twice = work.keep(_repeated(passages, "passage"), "repeated_passages")
+    single = (passages.join(broadcast_if_small(twice), "passage", "left_semi")
+              .select("around", F.col("offset").alias("first"), F.col("offset").alias("last")))
+    return work.keep(sure.unionByName(single).groupBy("around").agg(*ends), "partly")
 
 
 def remove_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
@@ -198,21 +280,19 @@ def remove_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     texts = documents.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("text_key"))
     long = texts.where(F.octet_length("text") >= LENGTH).select("text_key", "text")
 
-    index = SuffixLevels(work)
+    index, sampled = SuffixLevels(work), []
     for i in range(batches):
-        index.add(sample_suffixes(long.where(F.pmod(F.col("text_key"), F.lit(batches)) == i)).select("anchor"))
+        batch = long.where(F.pmod(F.col("text_key"), F.lit(batches)) == i)
+        sampled.append(work.keep(sample_suffixes(batch), f"suffixes_{i}"))
+        index.add(sampled[-1].select("anchor"))
     repeated = work.keep(index.repeated_anchors(), "repeated_anchors")
-    runs = work.keep(sample_suffixes(long).join(broadcast_if_small(repeated), "anchor", "left_semi"), "runs")
+    runs = work.keep(reduce(DataFrame.unionByName, sampled).join(broadcast_if_small(repeated), "anchor", "left_semi"), "runs")
 
     arounds = work.keep(runs.groupBy("around", "anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "low", "high")).alias("one")), "arounds")
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "low", "high", "place")).alias("one")), "arounds")
     mixed = work.keep(arounds.groupBy("anchor").count().where("count > 1").select("anchor"), "mixed_anchors")
     wanted = arounds.join(broadcast_if_small(mixed), "anchor", "left_semi").select("around", "one.*")
-    passages = work.keep(_passages(long, wanted), "passages")
-    # A passage comes once in its surroundings, or more often if the whole document is repeated.
-    twice = passages.groupBy("passage").count().where("count > 1").select("passage")
-    partly = work.keep(passages.join(broadcast_if_small(work.keep(twice, "repeated_passages")), "passage", "left_semi")
-                       .groupBy("around").agg(F.min("offset").alias("first"), F.max("offset").alias("last")), "partly")
+    partly = partly_repeated(long, wanted, work)
 
     whole = arounds.where("n > 1").select("around", F.lit(0).alias("first"), F.lit(None).cast("long").alias("last"))
     cover = whole.unionByName(partly.join(whole, "around", "left_anti"))
