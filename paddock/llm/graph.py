@@ -14,18 +14,21 @@ def connected_components(links: DataFrame, work: Work, name: str) -> DataFrame:
     Alternating large-star and small-star steps turn every component into a
     star around its smallest id.  A step only groups links by one end and joins
     the minima back, so an id with very many links is never one task's work,
-    and the number of links never grows.  Every step is written out.
+    and the number of links never grows.  Every step is written out.  The first
+    grouping of a step also tells whether stars are all that is left: then
+    every id has either no smaller neighbour, or one and no greater.
     """
     stars = work.keep(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                       .where("u != v").distinct(), f"{name}_0")
-    before, step = None, 0
+    step = 0
     while True:
-        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before, step = state, step + 1
+        step += 1
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = work.keep(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), f"{name}_{step}_least")
+        least = work.keep(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count_if(F.expr("v < u")).alias("below"),
+                                                F.count_if(F.expr("v > u")).alias("above")), f"{name}_{step}_least")
+        if least.where("below > 1 or (below = 1 and above > 0)").isEmpty():
+            break
+        least = least.select("u", "m")
         large = work.keep(both.where("v > u").join(broadcast_if_small(least), "u")
                           .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), f"{name}_{step}_large")
         lower = work.keep(large.groupBy("u").agg(F.min("v").alias("m")), f"{name}_{step}_lower")
