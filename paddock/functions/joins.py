@@ -18,3 +18,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def only_asked(df: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` cut to the ``keys`` found in ``asked`` before anything is shuffled, if those are few.
+
+    Otherwise all rows are returned, so use it ahead of a join on the same keys.
+    """
+    wanted = asked.select(*keys).distinct()
+    small = broadcast_if_small(wanted)
+    return df if small is wanted else df.join(small, keys, "left_semi")

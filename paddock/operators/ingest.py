@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, functions as F
 
 from paddock.db import Db
-from paddock.functions.joins import broadcast_if_small
+from paddock.functions.joins import broadcast_if_small, only_asked
 from paddock.functions.keys import code_points, request_bike_id, request_class_id, stored_key
 from paddock.functions.scans import HOT_KEY_ROWS, Running, largest_group, running
 from paddock.operators.outcomes import dense_positions, first_seq, outcome_columns
@@ -132,7 +132,8 @@ def add_sessions(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
 
     Guards run against the stored tables.  Among the requests that pass them,
     the lowest seq per (bike, instant) wins unless a stored session already
-    holds the slot; a refused request never takes a slot.
+    holds the slot; a refused request never takes a slot.  The outcomes are
+    checkpointed, so the table and the report derive from one judgement.
     """
     r = requests.select("seq", "rider_id", "bike_id", "session_date") \
         .withColumn("_bike", request_bike_id("bike_id"))
@@ -149,14 +150,16 @@ def add_sessions(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
              .when(F.col("session_date").isNull(), "not_null_session_date"))
     t = t.withColumn("_guard", guard)
     slot = ["_bike", "session_date"]
-    taken = db.sessions.select(stored_key("bike_id").alias("_bike"), "session_date") \
+    held = db.sessions.select(stored_key("bike_id").alias("_bike"), "session_date")
+    taken = only_asked(held, r, slot) \
         .where(F.col("_bike").isNotNull() & F.col("session_date").isNotNull()).distinct() \
         .withColumn("_taken", F.lit(True))
     t = (t.join(taken, slot, "left")
          .join(first_seq(t, slot, F.col("_guard").isNull()), slot, "left"))
     t = t.withColumn("_reason", F.coalesce(
         F.col("_guard"), F.when(F.col("_taken") | (F.col("seq") != F.col("_first")), F.lit("bike_booked"))))
-    outcomes = t.select(*outcome_columns("add_sessions", ADD_SESSIONS_CODES), "session_date", "rider_id", "_bike")
+    outcomes = t.select(*outcome_columns("add_sessions", ADD_SESSIONS_CODES), "session_date", "rider_id", "_bike") \
+        .checkpoint(eager=True)
     added = outcomes.where(F.col("status") == 0).select(
         "session_date", "rider_id", F.col("_bike").alias("bike_id"), F.lit(INITIAL_LAPS).alias("laps"))
     return (db.with_(sessions=db.sessions.unionByName(added)),
@@ -220,8 +223,12 @@ def judge_in_key_order(t: DataFrame, keys: list[str], spread: bool | None = None
     return live.select(*cols).unionByName(dead.select(*cols))
 
 
-def stored_session_keys(sessions: DataFrame) -> DataFrame:
-    return sessions.groupBy("rider_id", "session_date", stored_key("bike_id").alias("_bike")) \
+def stored_session_keys(sessions: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """Each stored session key with its greatest laps; given ``requests``, other keys may be left out."""
+    s = sessions.withColumn("_bike", stored_key("bike_id"))
+    if requests is not None:
+        s = only_asked(s, requests.withColumn("_bike", request_bike_id("bike_id")), SESSION_KEY)
+    return s.groupBy(*SESSION_KEY) \
         .agg(F.max("laps").alias("_stored_laps"))
 
 
@@ -237,7 +244,7 @@ def merge_laps(sessions: DataFrame, judged: DataFrame) -> DataFrame:
 
 def update_laps(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
     """Apply lap reports; laps may never go down and a null report clears them."""
-    judged = judge_lap_reports(requests, stored_session_keys(db.sessions))
+    judged = judge_lap_reports(requests, stored_session_keys(db.sessions, requests)).checkpoint(eager=True)
     outcomes = judged.select(*outcome_columns("update_laps", UPDATE_LAPS_CODES))
     return db.with_(sessions=merge_laps(db.sessions, judged)), outcomes
 

@@ -4,6 +4,7 @@ Each request is judged against the stored tables; in seq order, the first
 acceptable request for an id is accepted and every later one finds the id
 gone.  Deletes are anti-joins against the small set of accepted ids, so rows
 with a null key (a rider without class) are never dropped by accident.
+Outcomes are checkpointed, so every table derives from one judgement.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def judge_rider_removals(db: Db, requests: DataFrame) -> DataFrame:
 def remove_riders(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
     """Delete riders; a rider with sessions needs force, which deletes the sessions too."""
     judged = judge_rider_removals(db, requests)
-    outcomes = judged.select(*outcome_columns("remove_riders", REMOVE_RIDERS_CODES), "rider_id")
+    outcomes = judged.select(*outcome_columns("remove_riders", REMOVE_RIDERS_CODES), "rider_id").checkpoint(eager=True)
     gone = outcomes.where(F.col("status") == 0).select("rider_id").distinct()
     new_db = db.with_(riders=db.riders.join(gone, "rider_id", "left_anti").select(*db.riders.columns),
                       sessions=db.sessions.join(gone, "rider_id", "left_anti").select(*db.sessions.columns))
@@ -72,7 +73,7 @@ def remove_classes(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
     t = t.join(first_seq(t, ["_cid"], F.col("_base").isNull()), "_cid", "left")
     t = t.withColumn("_reason", F.when(F.col("_base").isNull() & (F.col("seq") > F.col("_first")),
                                        F.lit("unknown_class")).otherwise(F.col("_base")))
-    outcomes = t.select(*outcome_columns("remove_classes", REMOVE_CLASSES_CODES), "_cid")
+    outcomes = t.select(*outcome_columns("remove_classes", REMOVE_CLASSES_CODES), "_cid").checkpoint(eager=True)
     gone = broadcast_if_small(outcomes.where(F.col("status") == 0).select("_cid").distinct())
     classes = db.classes.join(gone, stored_key(db.classes["class_id"]) == gone["_cid"], "left_anti")
     riders = db.riders.join(gone, stored_key(db.riders["class_id"]) == gone["_cid"], "left_anti")

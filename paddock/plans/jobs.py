@@ -301,8 +301,8 @@ def run_update_laps(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
     ingest, _ = _ops()
     db = load_db(spark, tables_dir)
     out = fresh_dir(spark, "update_laps_judged")
-    judged = write_table(ingest.judge_lap_reports(load_log(spark, tables_dir, "lap_requests"),
-                                                  ingest.stored_session_keys(db.sessions)), out)
+    reports_log = load_log(spark, tables_dir, "lap_requests")
+    judged = write_table(ingest.judge_lap_reports(reports_log, ingest.stored_session_keys(db.sessions, reports_log)), out)
     outcomes = judged.select(*ingest.outcome_columns("update_laps", ingest.UPDATE_LAPS_CODES))
     return _commit(spark, "update_laps", outcomes, {"sessions": ingest.merge_laps(db.sessions, judged)})
 
