@@ -163,9 +163,12 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     """The document rows whose language can be told, with all their columns.
 
     Texts without a letter go.  Ambiguous texts stay: their language is
-    doubtful, not their worth.
+    doubtful, not their worth.  Where no document is labelled, no language can
+    be learned, and every text with a letter stays.
     """
     held = F.coalesce(held_out(F.col("doc_id")), F.lit(False))
     model = train(documents.where(~held).select("lang", "text"))
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     rows = documents.select(F.struct("*").alias("row"), "text")
     return identify(rows, model, ["row"]).where(F.col("lang_pred") != UNKNOWN).select("row.*")

@@ -5,8 +5,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, near_copies, near_vectors, personal_data, queries, repeats, sharding, warc
+from paddock.llm import decontamination, langid, near_copies, near_vectors, personal_data, queries, repeats, sharding, warc
 from paddock.llm.tables import Work, read
 from tests.llm.conftest import prose
 
@@ -135,6 +136,11 @@ def test_templates_catch_changed_numbers_and_check_slots(spark):
     assert found == {0: False, 1: True}
 
 
+def test_unlabelled_corpus_is_kept(spark):
+    docs = documents(spark, [prose(i, 20) for i in range(8)] + ["12 34", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in langid.keep_identified(docs).collect()) == list(range(8))
+
+
 def test_learned_operators_on_held_out_documents(spark, sf_dir):
     docs, labels = read(spark, sf_dir, "documents").select("doc_id", "lang"), read(spark, sf_dir, "labels")
     rows = queries.identify_languages(spark, sf_dir).where("held_out").join(docs, "doc_id").collect()
