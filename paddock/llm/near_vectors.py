@@ -1,12 +1,15 @@
 """Near-duplicate embeddings by cross-polytope hashing, confirmed by exact cosines.
 
 A vector is turned by random sign flips and fast Hadamard transforms; the axis
-it then lies closest to, with its sign, is its hash.  Two such hashes name a
-bucket, and every table also enters a vector under its second-best axes
-(multiprobe).  Vectors of one bucket are linked to one of them where they point
-roughly the same way; what stays connected is a group of candidates.  Inside a
-group every pair is compared once, in double precision, block against block, and
-only counts and a spanning tree of the links leave a task.
+it then lies closest to, with its sign, is its hash.  Two or more such hashes
+name a bucket, more of them the more vectors share a label, so buckets stay
+small.  Every table also enters a vector under its second-best axes (multiprobe).
+
+Vectors of one bucket are linked to one of them, its hub, where they point
+roughly the same way.  Those that don't are compared with all others of the
+bucket that they could be near to, block against block.  What stays connected is
+a group of candidates.  Inside a group every pair is compared once, in double
+precision, and only counts and a spanning tree of the links leave a task.
 """
 
 from __future__ import annotations
@@ -25,9 +28,18 @@ from paddock.llm.tables import Work
 COSINE = 0.93
 TABLES = 12
 TURNS = 3
-# Candidates of a group must reach this cosine with the bucket's member they are linked to.
+# Axes that name a bucket: at least two, and more while a bucket would hold over CROWDED vectors on average.
+FEWEST_AXES, MOST_AXES = 2, 5
+CROWDED = 4
+# Vectors that reach this cosine with their bucket's hub are linked to it.
 ROUGHLY = 0.75
+# Half-precision cosines are off by less than this.
+SLACK = 0.005
+# A vector this close to the hub can't be near one that is not even roughly close to it.
+SURELY = float(np.cos(np.arccos(ROUGHLY) - np.arccos(COSINE))) + SLACK
 BLOCK = 256
+# Up to so many half-precision vectors are sent to every task.
+BROADCAST_VECTORS = 100_000
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -41,16 +53,29 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(width)
 
 
-def buckets(x: np.ndarray, tables: int = TABLES) -> np.ndarray:
-    """For every row, three bucket numbers in each table: the closest axes, and each second-best once."""
+def n_axes(rows: int, width: int) -> int:
+    """How many axes name a bucket where ``rows`` vectors of a padded ``width`` share a label."""
+    n = FEWEST_AXES
+    while n < MOST_AXES and (n + 1) * rows > CROWDED * (2 * width) ** n:
+        n += 1
+    return n
+
+
+def buckets(x: np.ndarray, rows: int) -> np.ndarray:
+    """For every row its bucket numbers in each table: the closest axes, and each second-best once.
+
+    ``rows`` is the number of vectors with the same label.  From four axes on
+    there are more tables, as near vectors then share a bucket less often.
+    """
     n, own = x.shape
     width = 1 << max(1, int(own - 1).bit_length())
+    parts = n_axes(rows, width)
     padded = np.zeros((n, width))
     padded[:, :own] = x
     out = []
-    for table in range(tables):
+    for table in range(round(TABLES * 1.5 ** max(0, parts - 3))):
         best, second = [], []
-        for part in range(2):
+        for part in range(parts):
             signs = np.random.default_rng([table, part, width]).choice([-1.0, 1.0], (TURNS, width))
             y = padded
             for s in signs:
@@ -62,8 +87,11 @@ def buckets(x: np.ndarray, tables: int = TABLES) -> np.ndarray:
             codes[swap] = codes[swap][:, ::-1]
             best.append(codes[:, 0])
             second.append(codes[:, 1])
-        for a, b in ((best[0], best[1]), (second[0], best[1]), (best[0], second[1])):
-            out.append((table * 2 * width + a) * 2 * width + b)
+        for other in range(-1, parts):
+            code = np.full(n, table)
+            for part in range(parts):
+                code = code * 2 * width + (second if part == other else best)[part]
+            out.append(code)
     return np.stack(out, 1)
 
 
@@ -72,6 +100,88 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _halves(units: pd.Series) -> np.ndarray:
+    """Unit vectors from their half-precision bytes; shorter ones are filled up with zeros."""
+    longest = max(map(len, units))
+    return np.frombuffer(b"".join(u.ljust(longest, b"\0") for u in units), "<f2").reshape(len(units), -1).astype(np.float32)
+
+
+def _linked_in_cells(rows: pd.DataFrame) -> pd.DataFrame:
+    """``a`` and ``b``: a spanning tree of the near pairs in each ``cell`` (in order) with at least one ``far`` vector."""
+    x, width = _halves(rows["unit"]), rows["unit"].map(len).to_numpy()
+    cell, far, ids = rows["cell"].to_numpy(), rows["far"].to_numpy(), rows["id"].to_numpy()
+    at, step, pairs = np.arange(len(rows)), 0, []
+    while len(at):  # every row with the next one, the one after it and so on, as long as the cell is the same
+        step += 1
+        at = at[at + step < len(rows)]
+        at = at[cell[at] == cell[at + step]]
+        one = at[(far[at] | far[at + step]) & (width[at] == width[at + step])]
+        one = one[np.einsum("ij,ij->i", x[one], x[one + step]) >= COSINE - SLACK]
+        pairs.append(np.stack([one, one + step]))
+    a, b = np.concatenate(pairs, 1)
+    root = np.arange(len(rows))
+    while (root[a] != root[b]).any():
+        lower = np.minimum(root[a], root[b])
+        np.minimum.at(root, a, lower)
+        np.minimum.at(root, b, lower)
+    tied = root != np.arange(len(rows))
+    return pd.DataFrame({"a": ids[root[tied]], "b": ids[tied]})
+
+
+def _link_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        last = int((rows["cell"] != rows["cell"].iat[-1]).sum())  # the last cell may go on in the next batch
+        if last:
+            yield _linked_in_cells(rows[:last])
+        held = rows[last:]
+    if held is not None:
+        yield _linked_in_cells(held)
+
+
+def link_candidates(hashed: DataFrame, work: Work) -> DataFrame:
+    """``a`` and ``b``: links that connect all near vectors which share a bucket.
+
+    ``hashed`` has ``id``, ``unit`` (half-precision bytes) and ``buckets``.
+    """
+    units = hashed.select("id", "unit")
+    if units.limit(BROADCAST_VECTORS + 1).count() <= BROADCAST_VECTORS:
+        units = F.broadcast(units)
+    entries = hashed.select("id", F.explode("buckets").alias("bucket"))
+    shared = work.keep(entries.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
+                       .where("hub != last").drop("last"), "buckets")
+    placed = work.keep(entries.join(broadcast_if_small(shared), "bucket").where("hub != id"), "placed")
+
+    @F.pandas_udf("float")
+    def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
+        same = a.map(len) == b.map(len)
+        out = pd.Series(-1.0, a.index)
+        if same.any():
+            out[same] = np.einsum("ij,ij->i", _halves(a[same]), _halves(b[same]))
+        return out
+
+    judged = work.keep(placed.select("hub", "id").distinct().join(units, "id")
+                       .join(units.select(F.col("id").alias("hub"), F.col("unit").alias("other")), "hub")
+                       .select("hub", "id", cosine("unit", "other").alias("cosine")), "judged")
+    to_hub = judged.where(F.col("cosine") >= ROUGHLY).select(F.col("hub").alias("a"), F.col("id").alias("b"))
+
+    rest = work.keep(placed.join(judged.where(F.col("cosine") < SURELY), ["hub", "id"])
+                     .select("bucket", "id", (F.col("cosine") < ROUGHLY).alias("far")), "rest")
+    sizes = (rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count_if("far").alias("n_far")).where("n > 1 and n_far > 0")
+             .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
+                     F.ceil(F.col("n_far") / BLOCK).cast("int").alias("far_blocks")))
+    # A cell is one block of far vectors and one of all; a far vector meets every block, the others every far block.
+    place = F.xxhash64("id")
+    own, own_far = F.pmod(place, "blocks"), F.pmod(place, "far_blocks")
+    met = F.transform(F.sequence(F.lit(0), F.col("far_blocks") - 1), lambda k: F.xxhash64("bucket", k.cast("long"), own))
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.xxhash64("bucket", own_far, k.cast("long")))
+    cells = F.when(F.col("far"), F.array_union(met, meets)).otherwise(met)
+    apart = (rest.join(sizes, "bucket").select("id", "far", F.explode(cells).alias("cell")).join(units, "id")
+             .repartition("cell").sortWithinPartitions("cell").mapInPandas(_link_cells, "a long, b long"))
+    return to_hub.unionByName(apart.distinct())
+
+
 def _usable(vector: str) -> Column:
     """Not null or empty, all components finite, not all zero."""
     finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -94,27 +204,22 @@ def find_near_vectors(embeddings: DataFrame) -> DataFrame:
     classes = work.keep(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")),
                         "classes")
 
-    @F.pandas_udf("array<long>")
-    def hashes(vectors: pd.Series) -> pd.Series:
-        out = pd.Series(index=vectors.index, dtype=object)
-        for _, same in vectors.groupby(vectors.map(len)):
-            for i, row in zip(same.index, buckets(_units(same))):
-                out[i] = row
-        return out
+    alike = classes.groupBy("label", F.size("embedding").alias("width")).agg(F.count(F.lit(1)).alias("rows"))
 
-    entries = classes.select("id", F.explode(hashes("embedding")).alias("code"), "label", F.size("embedding").alias("width")) \
-        .select("id", F.xxhash64("label", "width", "code").alias("bucket"))
-    shared = work.keep(entries.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
-                       .where("hub != last").drop("last"), "buckets")
-    pairs = entries.join(broadcast_if_small(shared), "bucket").where("hub != id").select("hub", "id").distinct()
-
-    @F.pandas_udf("double")
-    def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([float(x @ y / np.sqrt((x @ x) * (y @ y))) if len(x) == len(y) else -1.0 for x, y in zip(a, b)])
+    @F.pandas_udf("codes array<long>, unit binary")
+    def hashes(vectors: pd.Series, rows: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame(index=vectors.index, columns=["codes", "unit"], dtype=object)
+        for (_, n), same in vectors.groupby([vectors.map(len), rows]):
+            units = _units(same)
+            out.loc[same.index, "codes"] = pd.Series(list(buckets(units, n)), same.index)
+            out.loc[same.index, "unit"] = pd.Series([u.tobytes() for u in units.astype("<f2")], same.index)
+        return out
 
-    own = classes.select("id", "embedding")
-    near = (pairs.join(own, "id").join(own.select(F.col("id").alias("hub"), F.col("embedding").alias("other")), "hub")
-            .where(cosine("embedding", "other") >= ROUGHLY).select(F.col("hub").alias("a"), F.col("id").alias("b")))
+    hashed = work.keep(classes.withColumn("width", F.size("embedding")).join(broadcast_if_small(alike), ["label", "width"])
+                       .select("id", "label", "width", hashes("embedding", "rows").alias("found"))
+                       .select("id", "found.unit", F.transform("found.codes", lambda c: F.xxhash64("label", "width", c)).alias("buckets")),
+                       "hashed")
+    near = link_candidates(hashed, work)
     groups = work.keep(connected_components(near, work, "groups"), "members")
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
 

@@ -141,6 +141,17 @@ def test_unlabelled_corpus_is_kept(spark):
     assert sorted(r.doc_id for r in langid.keep_identified(docs).collect()) == list(range(8))
 
 
+def test_near_vectors_with_an_unrelated_hub_are_linked(spark):
+    """One bucket whose smallest id is near to nothing else in it."""
+    units = np.array([[1, 0, 0], [0, 1, 0], [0, 0.98, 0.199], [0, 0, 1]], "<f2")
+    hashed = spark.createDataFrame([(i, bytearray(u.tobytes()), [5]) for i, u in enumerate(units)], "id long, unit binary, buckets array<long>")
+    assert [tuple(r) for r in near_vectors.link_candidates(hashed, Work(spark, "links")).collect()] == [(1, 2)]
+
+
+def test_more_axes_name_a_bucket_of_larger_labels():
+    assert [near_vectors.n_axes(n, 64) for n in (1, 20_000, 100_000, 10**7)] == [2, 2, 3, 4]
+
+
 def test_learned_operators_on_held_out_documents(spark, sf_dir):
     docs, labels = read(spark, sf_dir, "documents").select("doc_id", "lang"), read(spark, sf_dir, "labels")
     rows = queries.identify_languages(spark, sf_dir).where("held_out").join(docs, "doc_id").collect()
