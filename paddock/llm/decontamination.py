@@ -3,7 +3,9 @@
 Texts are turned into templates: numbers, names, and units after a number
 become typed placeholders, so a question whose figures or people were changed
 still has the template it was made from.  Five-word template windows of every
-text are hashed and joined with those of the benchmark.  Where enough of an
+text are hashed and joined with those of the benchmark (shorter windows for
+shorter items).  Names are read in three ways, as a sentence's first word may be
+one and a lower-case copy shows none.  Where enough of an
 item's windows are found, its slots are checked: a value that the item repeats
 must be repeated by the text at the same places.
 
@@ -32,6 +34,10 @@ UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles met
 
 # Marks in front of slot values; private-use characters, so no text word starts with one.
 NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
+# A capitalised word that starts a sentence: a name or not.
+FIRST = "\ue003"
+# What is read as a name: nothing, names inside sentences, and first words too.
+READINGS = ((), (NAME,), (NAME, FIRST))
 
 
 # Everything but letters, digits, marks and slot marks; the ASCII part first, as it is the common one.
@@ -41,12 +47,13 @@ SEPARATORS = rf"[\x00-/:-@\[-`{{-\x7f\p{{IsPunctuation}}\p{{IsWhite_Space}}]+"
 def tokens(text: Column) -> Column:
     """The text's words in order, lower case, each slot value behind its type's mark.
 
-    A name is a capitalised word inside a sentence; a sentence's first word
-    isn't taken for one.  ``1,250.5`` is one number.
+    A name is a capitalised word inside a sentence; a sentence's first word gets
+    its own mark.  ``1,250.5`` is one number.
     """
     text = F.coalesce(text, F.lit(""))
     # Each pattern starts with the one character that it needs, which keeps the scan short.
     named = F.regexp_replace(text, r" (?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll}{2})", f" {NAME}")
+    named = F.regexp_replace(named, rf"(?=\p{{Lu}}\p{{Ll}}{{2}})(?<![\p{{L}}\p{{N}}{NAME}])", FIRST)
     joined = F.regexp_replace(named, r"[.,](?<=[0-9][.,])(?=[0-9])", "")
     numbered = F.regexp_replace(joined, r"(?<![\p{L}\p{N}])(?=[0-9])", NUMBER)
     united = F.regexp_replace(numbered, rf"(?i)(?<=[0-9]) ?(?=(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}]))", f" {UNIT}")
@@ -54,30 +61,59 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(marked), SEPARATORS), "")
 
 
-def is_slot(token: Column) -> Column:
-    return F.substring(token, 1, 1).isin(NAME, NUMBER, UNIT)
+def is_slot(token: Column, names: tuple[str, ...] = (NAME,)) -> Column:
+    return F.substring(token, 1, 1).isin(NUMBER, UNIT, *names)
 
 
-def windows(words: Column) -> Column:
-    """A hash for each run of ``WINDOW`` template words; a shorter text is one window, an empty one has none."""
+def n_literal(words: Column, names: tuple[str, ...]) -> Column:
+    return F.size(F.filter(words, lambda t: ~is_slot(t, names)))
+
+
+def bare(token: Column) -> Column:
+    """The token without its mark."""
+    return F.ltrim(token, F.lit(NAME + NUMBER + UNIT + FIRST))
+
+
+def windows(words: Column, names: tuple[str, ...], length: int = WINDOW) -> Column:
+    """A hash for each run of ``length`` template words, where the marks ``names`` are read as names."""
     def cut(hashes: Column) -> Column:
-        runs = F.transform(hashes, lambda first, at: F.xxhash64(first, *[F.get(hashes, at + i) for i in range(1, WINDOW)]))
-        return F.slice(runs, F.lit(1), F.greatest(F.size(hashes) - WINDOW + 1, F.least(F.size(hashes), F.lit(1))))
+        runs = F.transform(hashes, lambda first, at: F.xxhash64(first, *[F.get(hashes, at + i) for i in range(1, length)]))
+        return F.slice(runs, F.lit(1), F.greatest(F.size(hashes) - length + 1, F.lit(0)))
 
-    template = F.transform(words, lambda t: F.xxhash64(F.when(is_slot(t), F.substring(t, 1, 1)).otherwise(t)))
+    template = F.transform(words, lambda t: F.xxhash64(F.when(is_slot(t, names), F.translate(F.substring(t, 1, 1), FIRST, NAME))
+                                                       .otherwise(bare(t))))
     return let(template, cut)
 
 
 def item_windows(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``window``, ``item_at`` and ``n_windows`` (distinct) for every benchmark item with words."""
-    cut = benchmark.select("item_id", tokens(F.col("text")).alias("words"))
-    rows = cut.select("item_id", "words", F.posexplode(windows(F.col("words"))).alias("item_at", "window"))
-    literal = F.size(F.filter(F.slice("words", F.col("item_at") + 1, WINDOW), lambda t: ~is_slot(t)))
-    rows = rows.withColumn("telling", literal >= LITERALS)
+    """The windows of every benchmark item with words, one row per reading.
+
+    ``part`` names the place's template, ``window`` is its hash in one reading,
+    ``n_windows`` counts the item's distinct parts and ``length`` is that of its
+    windows.  A reading with few literal words is left out, except where the
+    item has no better one; of a short item then only its literal words count.
+    """
+    cut = benchmark.select("item_id", tokens(F.col("text")).alias("words")).where(F.size("words") > 0)
+    cut = cut.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
+
+    def by_length(names: tuple[str, ...]) -> Column:
+        return F.coalesce(*[F.when(F.col("length") == n, windows(F.col("words"), names, n)) for n in range(1, WINDOW + 1)])
+
+    rows = cut.select("item_id", "words", "length", F.posexplode(F.arrays_zip(*[by_length(n).alias(f"r{i}") for i, n in enumerate(READINGS)]))
+                      .alias("item_at", "hashes"))
+    run = F.slice("words", F.col("item_at") + 1, F.col("length"))
+    read = F.array(*[F.struct(F.col("hashes")[f"r{i}"].alias("window"), F.lit(i).alias("reading"),
+                              n_literal(run, n).alias("literal")) for i, n in enumerate(READINGS)])
+    rows = rows.select("item_id", "length", "item_at", F.col("hashes")["r1"].alias("part"), F.explode(read).alias("read"))
+    rows = rows.select("item_id", "length", "item_at", "part", "read.*")
     item = Window.partitionBy("item_id")
-    rows = rows.withColumn("any_telling", F.max("telling").over(item)).where("telling or not any_telling")
-    first = rows.groupBy("item_id", "window").agg(F.min("item_at").alias("item_at"))
-    return first.withColumn("n_windows", F.count(F.lit(1)).over(item))
+    telling = F.col("literal") >= LITERALS
+    rows = (rows.withColumn("part_telling", F.max((F.col("reading") == 1) & telling).over(Window.partitionBy("item_id", "part")))
+            .withColumn("any_telling", F.max("part_telling").over(item))
+            .where(F.when(F.col("any_telling"), F.col("part_telling") & telling)
+                   .otherwise((F.col("length") == WINDOW) | (F.col("reading") == 0))))
+    first = rows.groupBy("item_id", "length", "part", "window").agg(F.min("item_at").alias("item_at"))
+    return first.withColumn("n_windows", F.size(F.collect_set("part").over(item)))
 
 
 def find_matches(documents: DataFrame, benchmark: DataFrame, contained: float = CONTAINED) -> DataFrame:
@@ -91,11 +127,14 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, contained: float =
     work = Work(documents.sparkSession, "decontaminate")
     items = work.keep(item_windows(benchmark.select("item_id", "text")), "item_windows")
     docs = documents.select("doc_id", "text")
-    found = (docs.select("doc_id", F.posexplode(windows(tokens(F.col("text")))).alias("doc_at", "window"))
+    lengths = {WINDOW}
+    cuts = F.array(*[windows(F.col("words"), names, n) for n in sorted(lengths) for names in READINGS])
+    found = (docs.select("doc_id", tokens(F.col("text")).alias("words")).select("doc_id", F.explode(cuts).alias("cut"))
+             .select("doc_id", F.posexplode("cut").alias("doc_at", "window"))
              .join(broadcast_if_small(items), "window"))
     # An alignment is the distance between an item's place and the text's.
     hits = work.keep(found.groupBy("doc_id", "item_id", "n_windows", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-                     .agg(F.collect_set("window").alias("windows")), "hits")
+                     .agg(F.collect_set("part").alias("windows")), "hits")
     pairs = (hits.groupBy("doc_id", "item_id", "n_windows")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("n_found"),
                   F.max_by("shift", F.struct(F.size("windows"), -F.col("shift"))).alias("shift"))
@@ -103,17 +142,25 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, contained: float =
     pairs = work.keep(pairs.select("doc_id", "item_id", "share", "shift"), "pairs")
 
     slots = (benchmark.select("item_id", F.posexplode(tokens(F.col("text"))).alias("at", "value"))
-             .where(is_slot(F.col("value"))))
+             .where(is_slot(F.col("value"), (NAME, FIRST))))
     wanted = pairs.join(broadcast_if_small(slots), "item_id").select("doc_id", "item_id", "shift", "at", "value")
     texts = docs.join(broadcast_if_small(pairs.select("doc_id").distinct()), "doc_id", "left_semi") \
         .select("doc_id", tokens(F.col("text")).alias("words"))
     place = F.col("at") + F.col("shift") + 1
+
+    def kind(token: str) -> Column:
+        return F.translate(F.substring(token, 1, 1), FIRST, NAME)
+
     filled = (wanted.join(texts, "doc_id")
               .where((place >= 1) & (place <= F.size("words")))
               .select("doc_id", "item_id", "value", F.element_at("words", place.cast("int")).alias("own"))
-              .where(F.substring("own", 1, 1) == F.substring("value", 1, 1)))
-    judged = (filled.groupBy("doc_id", "item_id", "value")
-              .agg((F.min("own") == F.max("own")).alias("same"), (F.max("own") != F.col("value")).alias("changed"))
+              .withColumns({"kind": kind("value"), "sure": F.substring("value", 1, 1) != FIRST})
+              .where(kind("own") == F.col("kind"))
+              .select("doc_id", "item_id", "kind", "sure", bare(F.col("value")).alias("value"), bare(F.col("own")).alias("own")))
+    # A value that only starts sentences may be no name, and then needn't be the same everywhere.
+    judged = (filled.groupBy("doc_id", "item_id", "kind", "value")
+              .agg(((F.min("own") == F.max("own")) | ~F.max("sure")).alias("same"),
+                   ((F.min("own") != F.col("value")) | (F.max("own") != F.col("value"))).alias("changed"))
               .groupBy("doc_id", "item_id")
               .agg(F.min("same").alias("consistent"), F.max("changed").alias("slots_changed")))
     return (pairs.join(judged, ["doc_id", "item_id"], "left")

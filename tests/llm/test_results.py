@@ -152,6 +152,15 @@ def test_more_axes_name_a_bucket_of_larger_labels():
     assert [near_vectors.n_axes(n, 64) for n in (1, 20_000, 100_000, 10**7)] == [2, 2, 3, 4]
 
 
+def test_templates_read_first_words_as_names_too(spark):
+    # Made-up benchmark item for the test.
+    item = "Sarah has 12 apples. Sarah gives 5 apples to Tom. How many apples does Sarah have left?"
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    texts = [item.replace("Sarah", "Peter"), f"{prose(1, 30)} {item.lower()} {prose(2, 30)}", item, prose(3, 300)]
+    found = {r.doc_id: r.slots_changed for r in decontamination.find_matches(documents(spark, texts), items).collect()}
+    assert found == {0: True, 1: False, 2: False}
+
+
 def test_learned_operators_on_held_out_documents(spark, sf_dir):
     docs, labels = read(spark, sf_dir, "documents").select("doc_id", "lang"), read(spark, sf_dir, "labels")
     rows = queries.identify_languages(spark, sf_dir).where("held_out").join(docs, "doc_id").collect()
