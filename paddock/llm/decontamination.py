@@ -127,7 +127,7 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, contained: float =
     work = Work(documents.sparkSession, "decontaminate")
     items = work.keep(item_windows(benchmark.select("item_id", "text")), "item_windows")
     docs = documents.select("doc_id", "text")
-    lengths = {WINDOW}
+    lengths = {WINDOW} | {row["length"] for row in items.select("length").distinct().collect()}  # at most five
     cuts = F.array(*[windows(F.col("words"), names, n) for n in sorted(lengths) for names in READINGS])
     found = (docs.select("doc_id", tokens(F.col("text")).alias("words")).select("doc_id", F.explode(cuts).alias("cut"))
              .select("doc_id", F.posexplode("cut").alias("doc_at", "window"))

@@ -88,6 +88,17 @@ def test_near_vectors_equal_brute_force(spark):
     assert (links <= linked.sum(1)).all() and links.sum() >= 0.99 * linked.sum()
 
 
+def test_near_vectors_with_an_unrelated_hub_are_linked(spark):
+    """One bucket whose smallest id is near to nothing else in it."""
+    units = np.array([[1, 0, 0], [0, 1, 0], [0, 0.98, 0.199], [0, 0, 1]], "<f2")
+    hashed = spark.createDataFrame([(i, bytearray(u.tobytes()), [5]) for i, u in enumerate(units)], "id long, unit binary, buckets array<long>")
+    assert [tuple(r) for r in near_vectors.link_candidates(hashed, Work(spark, "links")).collect()] == [(1, 2)]
+
+
+def test_more_axes_name_a_bucket_of_larger_labels():
+    assert [near_vectors.n_axes(n, 64) for n in (1, 20_000, 100_000, 10**7)] == [2, 2, 3, 4]
+
+
 # Made-up personal data for the test, valid and not.
 PERSONAL = ["a.b@c.example.com_x@y.example.org", "1.2.3.4.5.6.7.8 and 999.1.1.1", "card 4111 1111 1111 1111, 4111111111111112",
             "+1 (555) 123-4567 190.1.2.3", "😀 +49 30 1234567890", "x" * 3000 + "@a.b", "a@b", "0004.1.1.1", "+1--", None]
@@ -136,22 +147,6 @@ def test_templates_catch_changed_numbers_and_check_slots(spark):
     assert found == {0: False, 1: True}
 
 
-def test_unlabelled_corpus_is_kept(spark):
-    docs = documents(spark, [prose(i, 20) for i in range(8)] + ["12 34", None]).withColumn("lang", F.lit(None).cast("string"))
-    assert sorted(r.doc_id for r in langid.keep_identified(docs).collect()) == list(range(8))
-
-
-def test_near_vectors_with_an_unrelated_hub_are_linked(spark):
-    """One bucket whose smallest id is near to nothing else in it."""
-    units = np.array([[1, 0, 0], [0, 1, 0], [0, 0.98, 0.199], [0, 0, 1]], "<f2")
-    hashed = spark.createDataFrame([(i, bytearray(u.tobytes()), [5]) for i, u in enumerate(units)], "id long, unit binary, buckets array<long>")
-    assert [tuple(r) for r in near_vectors.link_candidates(hashed, Work(spark, "links")).collect()] == [(1, 2)]
-
-
-def test_more_axes_name_a_bucket_of_larger_labels():
-    assert [near_vectors.n_axes(n, 64) for n in (1, 20_000, 100_000, 10**7)] == [2, 2, 3, 4]
-
-
 def test_templates_read_first_words_as_names_too(spark):
     # Made-up benchmark item for the test.
     item = "Sarah has 12 apples. Sarah gives 5 apples to Tom. How many apples does Sarah have left?"
@@ -161,6 +156,20 @@ def test_templates_read_first_words_as_names_too(spark):
     assert found == {0: True, 1: False, 2: False}
 
 
+def test_short_items_are_found_inside_long_texts(spark):
+    # Made-up benchmark items for the test.
+    items = spark.createDataFrame([(1, "Who wrote Don Quixote?"), (2, "Name Spain")], "item_id long, text string")
+    texts = [f"{prose(1, 30)}. Who wrote Don Quixote? {prose(2, 30)}", prose(3, 300), "Please name Spain or another country here",
+             "Please name France or another country here"]
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_matches(documents(spark, texts), items).collect()}
+    assert found == {(0, 1), (2, 2)}
+
+
+def test_unlabelled_corpus_is_kept(spark):
+    docs = documents(spark, [prose(i, 20) for i in range(8)] + ["12 34", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in langid.keep_identified(docs).collect()) == list(range(8))
+
+
 def test_learned_operators_on_held_out_documents(spark, sf_dir):
     docs, labels = read(spark, sf_dir, "documents").select("doc_id", "lang"), read(spark, sf_dir, "labels")
     rows = queries.identify_languages(spark, sf_dir).where("held_out").join(docs, "doc_id").collect()
