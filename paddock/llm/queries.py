@@ -5,13 +5,17 @@ Each function takes a session and the folder that holds the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paddock.llm import (decontamination, langid, mixing, near_copies, near_vectors, personal_data, repeats,
-                         sharding, toxicity, warc)
+                         sharding, token_counts, toxicity, warc)
 from paddock.llm.tables import read
 
 SHARDS = sharding.even_tree(regions=4, racks=2, shards=2)
+TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +66,12 @@ def find_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     return repeats.remove_repeats(read(spark, folder, "documents"))
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context window.
+
+    The environment variable ``TOKENIZER_DIR`` names the folder of tokenizer files.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return token_counts.count_tokens(read(spark, folder, "documents"), path).withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
