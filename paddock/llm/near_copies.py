@@ -17,8 +17,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -98,17 +96,16 @@ def sketch(found: np.ndarray) -> np.ndarray:
 def sketch_documents(documents: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a 128-bit key of the shingle set (``key_a``, ``key_b``) and ``registers``."""
 
-    def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            sets = [shingles(t, words) for t in b["text"]]
-            yield pd.DataFrame({
-                "doc_id": b["doc_id"], "n_shingles": [len(s) for s in sets],
-                "key_a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                "key_b": np.array([_mix(s + _BASE).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                "registers": [sketch(s).tobytes() if len(s) else None for s in sets]})
-
-    return documents.select("doc_id", "text").mapInPandas(
-        make, "doc_id long, n_shingles long, key_a long, key_b long, registers binary")
+    @F.pandas_udf("n_shingles long, key_a long, key_b long, registers binary")
+    def make(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(t, words) for t in texts]
+        return pd.DataFrame({
+            "n_shingles": [len(s) for s in sets],
+            "key_a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
+            "key_b": np.array([_mix(s + _BASE).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
+            "registers": [sketch(s).tobytes() if len(s) else None for s in sets]})
+
+    return documents.select("doc_id", make("text").alias("made")).select("doc_id", "made.*")
 
 
 def candidate_groups(sketches: DataFrame, work: Work) -> DataFrame:

@@ -267,12 +267,12 @@ def remove_spans(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[byt
 
 
 def remove_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """One row per document row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
+    """One row per document row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``shortened``.
 
     A byte is removed where a 400-byte passage covers it that also starts
     anywhere else, in the same document or another.  Matches never cross
     documents.  Texts are UTF-8; a null text is empty, and shorter texts than
-    400 bytes lose nothing.  Repeated rows are copies of each other.  Other
+    400 bytes lose nothing.  ``shortened`` tells whether any byte was removed.  Repeated rows are copies of each other.  Other
     columns are ignored; an empty table gives an empty result.
     """
     work = Work(documents.sparkSession, "repeats")
@@ -302,16 +302,16 @@ def remove_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
              .groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     spans = work.keep(spans, "spans")
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in frames:
-            rows = []
-            for doc_id, t, found in zip(b["doc_id"], b["text"], b["spans"]):
-                data, removed, n = t.encode(), 0, 0
-                size = len(data)
-                if found is not None:
-                    data, removed, n = remove_spans(data, *np.array([[s["start"], s["end"]] for s in found]).T)
-                rows.append((doc_id, size, removed, n, hashlib.sha256(data).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    return (texts.join(broadcast_if_small(spans, 100_000), "text_key", "left").select("doc_id", "text", "spans")
-            .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, shortened boolean")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, start, end in zip(texts, starts, ends):
+            data, removed, n = text.encode(), 0, 0
+            size = len(data)
+            if start is not None:
+                data, removed, n = remove_spans(data, start, end)
+            rows.append((size, removed, n, hashlib.sha256(data).hexdigest(), removed > 0))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "shortened"])
+
+    return (texts.join(broadcast_if_small(spans, 100_000), "text_key", "left")
+            .select("doc_id", cut("text", "spans.start", "spans.end").alias("left")).select("doc_id", "left.*"))

@@ -35,8 +35,9 @@ RECORDS_PER_FILE = 4000
 # A gzip member ends in the top byte of its uncompressed size, which is zero below 16 MiB.
 # Spark's text writer puts that last byte in place as its line separator.
 MEMBER_BYTES = 8 << 20
-CAPTURE = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
-           "refers_to long, file string, offset long, length long")
+# Page ids stay text inside Python, as pandas would round large whole numbers next to nulls.
+CAPTURE = ("page_id string, url string, payload_bytes long, payload_digest string, record_type string, "
+           "refers_to string, file string, offset long, length long")
 LINE_FIELDS = ["url", "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                "file", "offset", "length"]
 
@@ -61,11 +62,15 @@ def _header_value(text: str) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", text)
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _page_ids(captures: DataFrame, kind: str) -> DataFrame:
+    return captures.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")})
+
+
+def record_bytes(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
     """One WARC record: a response with its payload, or a revisit without it."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Payload-Digest: sha1:{digest}",
+             f"WARC-Record-ID: <urn:page:{page_id or ''}>", f"WARC-Payload-Digest: sha1:{digest}",
              f"X-Payload-Length: {len(payload)}"]
     if url is not None:
         lines.append(f"WARC-Target-URI: {_header_value(url)}")
@@ -86,8 +91,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """Write a record per page under ``path``.
 
     Among pages with equal payloads of at least ``min_bytes`` bytes the one with
-    the largest id is the response; the others revisit it.  A null html is an
-    empty payload.  Only the list of repeated payloads is joined to the pages,
+    the largest id is the response; the others revisit it, those without an id
+    included, unless none has one.  A null html is an empty payload.  Only the list of repeated payloads is joined to the pages,
     so html is not shuffled while that list is small enough to broadcast.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
@@ -98,15 +103,15 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     rows = (pages.select("page_id", "url", html.alias("html"), digest.alias("_own"))
             .join(broadcast_if_small(repeated, 200_000), F.col("_own") == F.col("_digest"), "left")
             .select("page_id", "url", "html",
-                    F.when(F.col("_original") != F.col("page_id"), F.col("_original")).alias("refers_to")))
+                    F.when(~F.col("_original").eqNullSafe(F.col("page_id")), F.col("_original")).alias("refers_to")))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"member": [
-                _members(record_bytes(int(i), u, h.encode(), None if pd.isna(r) else int(r)))[:-1]
+                _members(record_bytes(i, u, h.encode(), r))[:-1]
                 for i, u, h, r in zip(b["page_id"], b["url"], b["html"], b["refers_to"])]})
 
-    (rows.mapInPandas(encode, "member binary").select(F.col("member").cast("string"))
+    (_page_ids(rows, "string").mapInPandas(encode, "member binary").select(F.col("member").cast("string"))
      .write.option("lineSep", "\u0000").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
@@ -141,7 +146,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every capture in the archives under ``path``; a response's digest and length come from its payload."""
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = lambda urn: int(urn.rpartition(":")[2].rstrip(">"))
+        number = lambda urn: urn.rpartition(":")[2].rstrip(">") or None
         for b in batches:
             for file, data in zip(b["path"], b["content"]):
                 rows = []
@@ -156,10 +161,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         "record_type": r["WARC-Type"], "file": file, "offset": offset, "length": length,
                         "refers_to": None if response else number(r["WARC-Refers-To"])})
                 if rows:
-                    out = pd.DataFrame(rows)
-                    yield out.assign(refers_to=out["refers_to"].astype("Int64"))
+                    yield pd.DataFrame(rows)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInPandas(decode, CAPTURE)
+    return _page_ids(spark.read.format("binaryFile").load(path).select("path", "content").mapInPandas(decode, CAPTURE), "long")
 
 
 def build_index(captures: DataFrame, work: Work) -> tuple[DataFrame, DataFrame]:
@@ -194,7 +198,8 @@ def build_index(captures: DataFrame, work: Work) -> tuple[DataFrame, DataFrame]:
             yield pd.DataFrame({"key": [url_key(u) for u in b["url"]], "page_id": b["page_id"],
                                 "line": [json.dumps(r, default=int) for r in rows]})
 
-    ranged = (captures.mapInPandas(with_line, "key string, page_id long, line string")
+    ranged = (_page_ids(captures, "string").mapInPandas(with_line, "key string, page_id string, line string")
+              .withColumn("page_id", F.col("page_id").cast("long"))
               .repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id"))
     blocks = work.keep(ranged.mapInPandas(pack, "first_key string, last_key string, data binary")
                        .withColumn("id", F.monotonically_increasing_id()), "blocks")
@@ -211,11 +216,9 @@ def unpack(blocks: DataFrame) -> DataFrame:
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for data in b["data"]:
-                out = pd.DataFrame([json.loads(x) for x in zlib.decompress(data).decode().split("\n")],
-                                   columns=LINE_FIELDS)
-                yield out.assign(refers_to=out["refers_to"].astype("Int64"))
+                yield pd.DataFrame([json.loads(x) for x in zlib.decompress(data).decode().split("\n")], columns=LINE_FIELDS)
 
-    return blocks.select("data").mapInPandas(lines, CAPTURE)
+    return _page_ids(blocks.select("data").mapInPandas(lines, CAPTURE), "long")
 
 
 def lookup(blocks: DataFrame, directory: DataFrame, url: str) -> DataFrame:

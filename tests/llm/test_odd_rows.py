@@ -52,6 +52,16 @@ def test_stage(spark, odd_documents, number, small_dir):
         assert None not in texts and "" not in texts and "12 34" not in texts and "A." in texts
 
 
+def test_large_ids_beside_a_null_id_stay_exact(spark):
+    ids = [2**60, 2**60 + 1, 2**60 + 2, None]
+    documents = spark.createDataFrame([(i, "one same text of some words") for i in ids], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in repeats.remove_repeats(documents).collect()} == set(ids)
+    assert {(r.doc_id, r.component_id) for r in near_copies.find_near_copies(documents).collect()} == {(i, 2**60) for i in ids}
+    pages = documents.selectExpr("doc_id as page_id", "'http://a.example.com' as url", "text as html")
+    assert {(r.page_id, r.refers_to) for r in warc.archive_pages(pages).collect()} == \
+        {(i, None if i == 2**60 + 2 else 2**60 + 2) for i in ids}
+
+
 def test_odd_pages(spark):
     # Made-up pages for the test.
     rows = [(1, None, None), (2, "", ""), (3, "http://a.example.com/x y", "same"), (4, "http://b.example.com", "same"),

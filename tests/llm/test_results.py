@@ -69,8 +69,8 @@ def test_repeats_equal_brute_force(spark):
         kept = bytes(np.frombuffer(d, np.uint8)[~gone])
         runs = int((np.diff(np.append(0, gone.astype(int))) == 1).sum())
         r = found[n]
-        assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == \
-            (len(d), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
+        assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, r.shortened) == \
+            (len(d), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), bool(gone.any()))
 
 
 def test_near_vectors_equal_brute_force(spark):
