@@ -35,8 +35,8 @@ LOAD_CLASSES_CODES = {"not_null_class_id": RULE_BROKEN, "width_class_id": RULE_B
                       "pk_classes": RULE_BROKEN}
 
 
-def load_classes(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
-    """Register classes; a repeated or already stored id breaks the key rule (-100)."""
+def judge_class_requests(db: Db, requests: DataFrame) -> DataFrame:
+    """Outcomes of class registrations, with the class key ``_cid`` and ``class_description``."""
     r = requests.select("seq", "class_id", "class_description") \
         .withColumn("_cid", request_class_id("class_id"))
     rule = (F.when(F.col("_cid").isNull(), "not_null_class_id")
@@ -49,9 +49,18 @@ def load_classes(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
     t = t.withColumn("_reason", F.coalesce(
         F.col("_rule"),
         F.when(F.col("_class_stored") | (F.col("seq") != F.col("_first")), F.lit("pk_classes"))))
-    outcomes = t.select(*outcome_columns("load_classes", LOAD_CLASSES_CODES), "_cid", "class_description")
-    added = outcomes.where(F.col("status") == 0).select(F.col("_cid").alias("class_id"), "class_description")
-    return db.with_(classes=db.classes.unionByName(added)), outcomes.drop("_cid", "class_description")
+    return t.select(*outcome_columns("load_classes", LOAD_CLASSES_CODES), "_cid", "class_description")
+
+
+def registered_classes(judged: DataFrame) -> DataFrame:
+    """The classes rows that accepted registrations add."""
+    return judged.where(F.col("status") == 0).select(F.col("_cid").alias("class_id"), "class_description")
+
+
+def load_classes(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
+    """Register classes; a repeated or already stored id breaks the key rule (-100)."""
+    judged = judge_class_requests(db, requests)
+    return db.with_(classes=db.classes.unionByName(registered_classes(judged))), judged.drop("_cid", "class_description")
 
 
 # Fleet ------------------------------------------------------------------------
@@ -101,23 +110,34 @@ def judge_rider_requests(db: Db, requests: DataFrame) -> DataFrame:
         *outcome_columns("add_riders", ADD_RIDERS_CODES), "name", "_cid")
 
 
-def add_riders(db: Db, requests: DataFrame, next_id: int | None = None) -> tuple[Db, DataFrame]:
-    """Register riders; accepted requests get dense rising ids in seq order.
+def number_rider_requests(db: Db, requests: DataFrame, start: int) -> DataFrame:
+    """Judged registrations with the ``rider_id`` issued to each accepted one, from ``start`` on in seq order.
 
-    Outcomes carry a ``rider_id`` column (null when refused).  The refusals
-    are decided row by row; only the numbering needs order, which
+    The refusals are decided row by row; only the numbering needs order, which
     :func:`dense_positions` provides without a single-task window.  The
     judged requests are checkpointed first so the numbering reads fixed data.
     """
-    start = db.resolved_next_rider_id() if next_id is None else int(next_id)
     judged = judge_rider_requests(db, requests).checkpoint(eager=True)
     parts = int(db.riders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = dense_positions(judged.where(F.col("status") == 0).select("seq"), "seq", "_pos", parts)
-    outcomes = judged.join(numbered, "seq", "left").withColumn(
+    return judged.join(numbered, "seq", "left").withColumn(
         "rider_id", (F.lit(start) + F.col("_pos")).cast("long")).drop("_pos")
-    added = outcomes.where(F.col("status") == 0).select("rider_id", "name", F.col("_cid").alias("class_id"))
-    accepted = judged.where(F.col("status") == 0).count()
-    new_db = db.with_(riders=db.riders.unionByName(added), next_rider_id=start + accepted)
+
+
+def registered_riders(judged: DataFrame) -> DataFrame:
+    """The riders rows that accepted registrations add."""
+    return judged.where(F.col("status") == 0).select("rider_id", "name", F.col("_cid").alias("class_id"))
+
+
+def add_riders(db: Db, requests: DataFrame, next_id: int | None = None) -> tuple[Db, DataFrame]:
+    """Register riders; accepted requests get dense rising ids in seq order.
+
+    Outcomes carry a ``rider_id`` column (null when refused).
+    """
+    start = db.resolved_next_rider_id() if next_id is None else int(next_id)
+    outcomes = number_rider_requests(db, requests, start)
+    accepted = outcomes.where(F.col("status") == 0).count()
+    new_db = db.with_(riders=db.riders.unionByName(registered_riders(outcomes)), next_rider_id=start + accepted)
     return new_db, outcomes.select("seq", "status", "reason", "message", "rider_id")
 
 
@@ -127,13 +147,12 @@ ADD_SESSIONS_CODES = {"null_rider": -1, "null_bike": -2, "too_early": -3, "unkno
                       "unknown_bike": -5, "not_null_session_date": RULE_BROKEN, "bike_booked": -6}
 
 
-def add_sessions(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
-    """Book a bike for a rider at an instant; a bike is held once per instant.
+def judge_bookings(db: Db, requests: DataFrame) -> DataFrame:
+    """Outcomes of bookings, with ``session_date``, ``rider_id`` and the bike key ``_bike``.
 
     Guards run against the stored tables.  Among the requests that pass them,
     the lowest seq per (bike, instant) wins unless a stored session already
-    holds the slot; a refused request never takes a slot.  The outcomes are
-    checkpointed, so the table and the report derive from one judgement.
+    holds the slot; a refused request never takes a slot.
     """
     r = requests.select("seq", "rider_id", "bike_id", "session_date") \
         .withColumn("_bike", request_bike_id("bike_id"))
@@ -158,12 +177,24 @@ def add_sessions(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
          .join(first_seq(t, slot, F.col("_guard").isNull()), slot, "left"))
     t = t.withColumn("_reason", F.coalesce(
         F.col("_guard"), F.when(F.col("_taken") | (F.col("seq") != F.col("_first")), F.lit("bike_booked"))))
-    outcomes = t.select(*outcome_columns("add_sessions", ADD_SESSIONS_CODES), "session_date", "rider_id", "_bike") \
-        .checkpoint(eager=True)
-    added = outcomes.where(F.col("status") == 0).select(
+    return t.select(*outcome_columns("add_sessions", ADD_SESSIONS_CODES), "session_date", "rider_id", "_bike")
+
+
+def booked_sessions(judged: DataFrame) -> DataFrame:
+    """The sessions rows that accepted bookings add."""
+    return judged.where(F.col("status") == 0).select(
         "session_date", "rider_id", F.col("_bike").alias("bike_id"), F.lit(INITIAL_LAPS).alias("laps"))
-    return (db.with_(sessions=db.sessions.unionByName(added)),
-            outcomes.select("seq", "status", "reason", "message"))
+
+
+def add_sessions(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
+    """Book a bike for a rider at an instant; a bike is held once per instant.
+
+    The outcomes are checkpointed, so the table and the report derive from one
+    judgement.
+    """
+    judged = judge_bookings(db, requests).checkpoint(eager=True)
+    return (db.with_(sessions=db.sessions.unionByName(booked_sessions(judged))),
+            judged.select("seq", "status", "reason", "message"))
 
 
 # Lap reports ------------------------------------------------------------------
@@ -233,13 +264,13 @@ def stored_session_keys(sessions: DataFrame, requests: DataFrame | None = None)
 
 
 def merge_laps(sessions: DataFrame, judged: DataFrame) -> DataFrame:
-    """Give every stored row of a key the laps of that key's last accepted report."""
+    """Give every stored row of a key the laps of that key's last accepted report; other columns stay."""
     last = judged.where(F.col("_reason").isNull()).groupBy(*SESSION_KEY) \
         .agg(F.max(F.struct("seq", "laps")).alias("_last")) \
         .select(*SESSION_KEY, F.col("_last.laps").alias("_new_laps"), F.lit(True).alias("_hit"))
     s = sessions.withColumn("_bike", stored_key("bike_id")).join(last, SESSION_KEY, "left")
-    return s.select("session_date", "rider_id", "bike_id",
-                    F.when(F.col("_hit"), F.col("_new_laps")).otherwise(F.col("laps")).cast("int").alias("laps"))
+    laps = F.when(F.col("_hit"), F.col("_new_laps")).otherwise(F.col("laps")).cast("int").alias("laps")
+    return s.select(*[laps if c == "laps" else c for c in sessions.columns])
 
 
 def update_laps(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:

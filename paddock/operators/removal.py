@@ -60,8 +60,8 @@ def remove_riders(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
 REMOVE_CLASSES_CODES = {"null_class": -1, "unknown_class": -2}
 
 
-def remove_classes(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
-    """Delete classes, cascading to their riders and those riders' sessions; bikes stay."""
+def judge_class_removals(db: Db, requests: DataFrame) -> DataFrame:
+    """Outcomes of class removals, with the class key ``_cid``."""
     r = requests.select("seq", "class_id").withColumn("_cid", request_class_id("class_id"))
     stored = broadcast_if_small(db.classes.select(stored_key("class_id").alias("_cid"))
                                 .where(F.col("_cid").isNotNull()).distinct()
@@ -73,7 +73,12 @@ def remove_classes(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
     t = t.join(first_seq(t, ["_cid"], F.col("_base").isNull()), "_cid", "left")
     t = t.withColumn("_reason", F.when(F.col("_base").isNull() & (F.col("seq") > F.col("_first")),
                                        F.lit("unknown_class")).otherwise(F.col("_base")))
-    outcomes = t.select(*outcome_columns("remove_classes", REMOVE_CLASSES_CODES), "_cid").checkpoint(eager=True)
+    return t.select(*outcome_columns("remove_classes", REMOVE_CLASSES_CODES), "_cid")
+
+
+def remove_classes(db: Db, requests: DataFrame) -> tuple[Db, DataFrame]:
+    """Delete classes, cascading to their riders and those riders' sessions; bikes stay."""
+    outcomes = judge_class_removals(db, requests).checkpoint(eager=True)
     gone = broadcast_if_small(outcomes.where(F.col("status") == 0).select("_cid").distinct())
     classes = db.classes.join(gone, stored_key(db.classes["class_id"]) == gone["_cid"], "left_anti")
     riders = db.riders.join(gone, stored_key(db.riders["class_id"]) == gone["_cid"], "left_anti")
