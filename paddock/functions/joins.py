@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, functions as F
 
 # Largest row count a dimension side may have to be broadcast without a shuffle.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Size of the filter for more keys than that: 16 MB, one key in seventy passing by chance for two million keys.
+FILTER_BITS = 1 << 27
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -20,11 +22,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
-def only_asked(df: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
-    """``df`` cut to the ``keys`` found in ``asked`` before anything is shuffled, if those are few.
+def only_asked(df: DataFrame, asked: DataFrame, keys: list[str], max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` cut to about the ``keys`` found in ``asked`` before anything is shuffled.
 
-    Otherwise all rows are returned, so use it ahead of a join on the same keys.
+    Up to ``max_rows`` keys are compared exactly.  Beyond that a bit for the hash
+    of each key goes to every task, ``FILTER_BITS`` in all, which lets a few other
+    rows pass, so use it ahead of a join on the same keys.
     """
     wanted = asked.select(*keys).distinct()
-    small = broadcast_if_small(wanted)
-    return df if small is wanted else df.join(small, keys, "left_semi")
+    small = broadcast_if_small(wanted, max_rows)
+    if small is not wanted:
+        return df.join(small, keys, "left_semi")
+    place = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS)) + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (df.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket")
+            .where(F.getbit(byte, (position % 8).cast("int")) == 1).select(df.columns))

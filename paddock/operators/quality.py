@@ -6,18 +6,20 @@ things: counting violations per table (:func:`audit`), tagging each stored row
 with the rules it breaks (:func:`quarantine_sessions`,
 :func:`quarantine_riders`), and rejecting requests in the write jobs.
 
-Row rules of a table are counted in one conditional aggregation over one scan.
-Key rules (primary keys, references, double bookings) group on their key with
-map-side partial aggregation first, so a key repeated millions of times is
-collapsed before the shuffle; reference checks union the child's keys with the
-parent's keys in the same aggregation instead of joining raw rows.
+The full audit scans every table once: rows leave marks for the rules they break
+and the keys they hold, which are counted by key inside each task before anything
+is shuffled, so a key repeated millions of times is one row per task.  Parent
+rows leave marks too, which settles references without joining raw rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from paddock.db import Db
+from paddock.functions.joins import broadcast_if_small
 from paddock.functions.keys import code_points, is_bike_code, stored_key
 from paddock.schema import (BIKE_ID_WIDTH, CLASS_DESCRIPTION_WIDTH, CLASS_ID_WIDTH, MIN_LAPS,
                             NAME_MIN_LENGTH, NAME_WIDTH, SESSION_FLOOR)
@@ -123,92 +125,89 @@ def _scalar(df: DataFrame, name: str) -> DataFrame:
     return df.select(F.col(df.columns[0]).alias(name))
 
 
-def _table_rows(df: DataFrame, table: str, key: Column) -> DataFrame:
-    """Row-rule counts and the repeated-key count of one table, in one pass."""
-    per_key = _keyed_counts(df, key, row_rules()[table])
-    rules = list(row_rules()[table])
-    return per_key.agg(
-        *[F.sum(r).alias(r) for r in rules],
-        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_rows") > 1), 1).otherwise(0)).alias("pk"))
-
+def session_key_counts(sessions: DataFrame) -> DataFrame:
+    """Rows per (bike key, session_date, rider_id), null parts kept."""
+    return sessions.groupBy(stored_key("bike_id").alias("bike_key"), "session_date", "rider_id") \
+        .agg(F.count(F.lit(1)).alias("_rows"))
 
-def classes_audit(db: Db) -> DataFrame:
-    wide = _table_rows(db.classes, "classes", stored_key("class_id")).withColumnRenamed("pk", "pk_classes")
-    return _as_rows(wide, "classes", [r for t, r in REPORT_RULES if t == "classes"])
 
+# Every rule in one grouping --------------------------------------------------------
 
-def bikes_audit(db: Db) -> DataFrame:
-    wide = _table_rows(db.bikes, "bikes", stored_key("bike_id")).withColumnRenamed("pk", "pk_bikes")
-    return _as_rows(wide, "bikes", [r for t, r in REPORT_RULES if t == "bikes"])
+# The columns that hold a rule's key: an id, an instant and a number, where it has them.
+KEY = ["text", "instant", "number"]
 
 
-def riders_audit(db: Db) -> DataFrame:
-    wide = _table_rows(db.riders, "riders", F.col("rider_id")).withColumnRenamed("pk", "pk_riders")
-    fk = _scalar(_dangling(db.riders, stored_key("class_id"), db.classes, stored_key("class_id")),
-                 "fk_rider_class")
-    rules = [r for t, r in REPORT_RULES if t == "riders" and r != "fk_rider_class"]
-    return _as_rows(wide, "riders", rules).unionByName(_as_rows(fk, "riders", ["fk_rider_class"]))
+def _key_rules() -> dict[str, dict[str, dict[str, Column]]]:
+    """Per table, the key that each key or reference rule groups by."""
+    bike, rider, at = stored_key("bike_id"), F.col("rider_id"), F.col("session_date")
+    return {
+        "classes": {"pk_classes": {"text": stored_key("class_id")}},
+        "riders": {"pk_riders": {"number": rider}, "fk_rider_class": {"text": stored_key("class_id")}},
+        "bikes": {"pk_bikes": {"text": bike}},
+        "sessions": {"pk_sessions": {"text": bike, "instant": at, "number": rider}, "bike_booked": {"text": bike, "instant": at},
+                     "fk_session_rider": {"number": rider}, "fk_session_bike": {"text": bike}},
+    }
 
 
-def session_key_counts(sessions: DataFrame) -> DataFrame:
-    """Rows per (bike key, session_date, rider_id), null parts kept."""
-    return sessions.groupBy(stored_key("bike_id").alias("bike_key"), "session_date", "rider_id") \
-        .agg(F.count(F.lit(1)).alias("_rows"))
+# Per table, the reference rules that its rows are parents for, and the key that its rows hold.
+PARENT_OF = {"classes": ("fk_rider_class", "pk_classes"), "riders": ("fk_session_rider", "pk_riders"),
+             "bikes": ("fk_session_bike", "pk_bikes")}
 
 
-def _session_key_rules(sessions: DataFrame) -> DataFrame:
-    """pk_sessions and bike_booked from one grouping on the full key.
+def marks(db: Db, rules: list[tuple[str, str]]) -> DataFrame:
+    """``rule`` (its place in :data:`REPORT_RULES`), a key, and how many rows hold it.
 
-    The slot counts are summed from the key counts, so exact repeats of a
-    row are collapsed map-side before either rule is evaluated.
+    Each table is scanned once: a row leaves one mark for each key that it
+    holds and each reference that it is a parent for.  One more, whose rule is
+    null, has a bit set in ``number`` for each row rule that the row breaks.
+    Marks are counted by key, at first inside every task, so a key that holds
+    most rows is no burden.  ``parent`` tells whether a parent row has the key.
     """
-    keys = session_key_counts(sessions)
-    pk = keys.where(F.col("bike_key").isNotNull() & F.col("session_date").isNotNull()
-                    & F.col("rider_id").isNotNull() & (F.col("_rows") > 1)) \
-        .agg(F.count(F.lit(1)).alias("pk_sessions"))
-    slots = keys.where(F.col("bike_key").isNotNull() & F.col("session_date").isNotNull()) \
-        .groupBy("bike_key", "session_date").agg(F.sum("_rows").alias("_rows"))
-    booked = slots.where(F.col("_rows") > 1).agg(F.count(F.lit(1)).alias("bike_booked"))
-    return _as_rows(pk, "sessions", ["pk_sessions"]).unionByName(
-        _as_rows(booked, "sessions", ["bike_booked"]))
-
-
-def _session_row_rules(db: Db) -> DataFrame:
-    """Row rules and dangling rider references of sessions, in one aggregation."""
-    rules = row_rules()["sessions"]
-    per_rider = _keyed_counts(db.sessions, F.col("rider_id"), rules)
-    c = per_rider.withColumn("_parent", F.lit(False))
-    p = db.riders.select(F.col("rider_id").alias("_key"), F.lit(0).cast("long").alias("_rows"),
-                         *[F.lit(0).cast("long").alias(r) for r in rules], F.lit(True).alias("_parent"))
-    merged = c.unionByName(p).groupBy("_key").agg(
-        F.sum("_rows").alias("_rows"), F.max("_parent").alias("_parent"),
-        *[F.sum(r).alias(r) for r in rules])
-    return merged.agg(
-        *[F.sum(r).alias(r) for r in rules],
-        F.sum(F.when(F.col("_key").isNotNull() & ~F.col("_parent"), F.col("_rows")).otherwise(0))
-        .alias("fk_session_rider"))
-
-
-def sessions_audit(db: Db) -> DataFrame:
-    fk_bike = _scalar(_dangling(db.sessions, stored_key("bike_id"), db.bikes, stored_key("bike_id")),
-                      "fk_session_bike")
-    session_rules = list(row_rules()["sessions"]) + ["fk_session_rider"]
-    return _union([_as_rows(_session_row_rules(db), "sessions", session_rules),
-                   _session_key_rules(db.sessions),
-                   _as_rows(fk_bike, "sessions", ["fk_session_bike"])])
+    types = {"text": "string", "instant": "timestamp_ntz", "number": "long"}
+
+    def mark(rule: tuple[str, str] | None, key: dict[str, Column], rows: int = 1) -> Column:
+        number = F.lit(None).cast("int") if rule is None else F.lit(REPORT_RULES.index(rule))
+        return F.struct(number.alias("rule"), *[key.get(c, F.lit(None)).cast(t).alias(c) for c, t in types.items()],
+                        F.lit(rows).cast("long").alias("rows"), F.lit(rows == 0).alias("parent"))
+
+    keyed, parts = _key_rules(), []
+    for table, row_rule in row_rules().items():
+        bits = [F.when(broken, 1 << REPORT_RULES.index((table, r))).otherwise(0) for r, broken in row_rule.items() if (table, r) in rules]
+        found = []
+        if bits:
+            number = reduce(Column.__add__, bits)
+            found.append(F.when(number > 0, mark(None, {"number": number})))
+        held = [((table, r), key, 1) for r, key in keyed[table].items()]
+        if table in PARENT_OF:
+            reference, own = PARENT_OF[table]
+            held += [(rule, keyed[table][own], 0) for rule in REPORT_RULES if rule[1] == reference]
+        for rule, key, rows in held:
+            if rule in rules:
+                whole = F.lit(True)
+                for part in key.values():
+                    whole = whole & part.isNotNull()
+                found.append(F.when(whole, mark(rule, key, rows)))
+        if found:
+            parts.append(getattr(db, table).select(F.explode(F.array(*found)).alias("m")).where("m is not null").select("m.*"))
+    return _union(parts).groupBy("rule", *KEY).agg(F.sum("rows").alias("rows"), F.max("parent").alias("parent"))
+
+
+def violations(found: DataFrame) -> DataFrame:
+    """The broken rules among :func:`marks`, with the number of ``violations`` (repeated keys count once, else rows)."""
+    numbers = lambda fits: [i for i, (_, r) in enumerate(REPORT_RULES) if fits(r)]
+    once = F.col("rule").isin(numbers(lambda r: r.startswith("pk_") or r == "bike_booked"))
+    reference = F.col("rule").isin(numbers(lambda r: r.startswith("fk_")))
+    count = F.when(once, (F.col("rows") > 1).cast("long")).when(reference & F.col("parent"), 0).otherwise(F.col("rows"))
+    broken_bits = F.filter(F.sequence(F.lit(0), F.lit(len(REPORT_RULES) - 1)), lambda i: F.call_function("getbit", F.col("number"), i) == 1)
+    by_row = found.where("rule is null").withColumn("rule", F.explode(broken_bits)).withColumn("violations", F.col("rows"))
+    return found.where("rule is not null").withColumn("violations", count).where("violations > 0").unionByName(by_row)
 
 
 def audit(db: Db) -> DataFrame:
     """Violation counts of every table and rule, zero counts included (27 rows)."""
-    return (classes_audit(db).unionByName(riders_audit(db)).unionByName(bikes_audit(db))
-            .unionByName(sessions_audit(db)))
-
-
-def _only(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
-    cond = F.lit(False)
-    for t, r in rules:
-        cond = cond | ((F.col("table_name") == t) & (F.col("rule") == r))
-    return df.where(cond)
+    names = db.classes.sparkSession.createDataFrame([(i, t, r) for i, (t, r) in enumerate(REPORT_RULES)], "rule int, table_name string, name string")
+    counts = violations(marks(db, REPORT_RULES)).groupBy("rule").agg(F.sum("violations").alias("violations"))
+    return names.join(counts, "rule", "left").select("table_name", F.col("name").alias("rule"), F.coalesce("violations", F.lit(0)).alias("violations"))
 
 
 def audit_not_null(db: Db) -> DataFrame:
@@ -300,68 +299,40 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 # Per-row tagging --------------------------------------------------------------
 
-def _key_set(df: DataFrame, flag: str, *keys: str) -> DataFrame:
-    return df.select(*keys).distinct().withColumn(flag, F.lit(True))
-
-
 def _rules_array(rules: dict[str, Column]) -> Column:
     names = sorted(rules)
     return F.array_sort(F.array_compact(F.array(*[F.when(rules[n], F.lit(n)) for n in names])))
 
 
-def tag_sessions(db: Db) -> DataFrame:
-    """Every stored session with ``rules``: the sorted names of the rules it breaks.
+def _tagged(db: Db, table: str) -> DataFrame:
+    """Every row of ``table`` with ``rules``: the sorted names of the rules it breaks.
 
-    Rows are flagged against small key sets (repeated keys, shared slots,
-    dangling references) found by aggregation first; those sets hold only the
-    offending keys, so the joins back are usually broadcast at runtime.
+    The keys that break a key or reference rule are found in one grouping and
+    written out; only they are joined back to the rows.
     """
-    s = db.sessions.withColumn("_bike_key", stored_key("bike_id"))
-    keys = session_key_counts(db.sessions)
-    dup_keys = keys.where(F.col("bike_key").isNotNull() & F.col("session_date").isNotNull()
-                          & F.col("rider_id").isNotNull() & (F.col("_rows") > 1)) \
-        .select(F.col("bike_key").alias("_bike_key"), "session_date", "rider_id", F.lit(True).alias("_dup"))
-    shared = keys.where(F.col("bike_key").isNotNull() & F.col("session_date").isNotNull()) \
-        .groupBy("bike_key", "session_date").agg(F.sum("_rows").alias("_rows")) \
-        .where(F.col("_rows") > 1) \
-        .select(F.col("bike_key").alias("_bike_key"), "session_date", F.lit(True).alias("_shared"))
-    lost_riders = dangling_keys(db.sessions, F.col("rider_id"), db.riders, F.col("rider_id")) \
-        .select(F.col("_key").alias("rider_id"), F.lit(True).alias("_lost_rider"))
-    lost_bikes = dangling_keys(db.sessions, stored_key("bike_id"), db.bikes, stored_key("bike_id")) \
-        .select(F.col("_key").alias("_bike_key"), F.lit(True).alias("_lost_bike"))
-    t = (s.join(dup_keys, ["_bike_key", "session_date", "rider_id"], "left")
-         .join(shared, ["_bike_key", "session_date"], "left")
-         .join(lost_riders, "rider_id", "left")
-         .join(lost_bikes, "_bike_key", "left"))
-    rules = dict(row_rules()["sessions"])
-    rules.update({
-        "pk_sessions": F.coalesce(F.col("_dup"), F.lit(False)),
-        "bike_booked": F.coalesce(F.col("_shared"), F.lit(False)),
-        "fk_session_rider": F.coalesce(F.col("_lost_rider"), F.lit(False)),
-        "fk_session_bike": F.coalesce(F.col("_lost_bike"), F.lit(False)),
-    })
-    return t.select(*db.sessions.columns, _rules_array(rules).alias("rules"))
+    keyed = _key_rules()[table]
+    broken = violations(marks(db, [(table, r) for r in keyed])).select("rule", *KEY).checkpoint()
+    rows, rules = getattr(db, table), dict(row_rules()[table])
+    columns = rows.columns
+    for name, key in keyed.items():
+        flag = f"_{name}"
+        keys = broken.where(F.col("rule") == REPORT_RULES.index((table, name))).select(*[F.col(c).alias(f"{flag}_{c}") for c in key], F.lit(True).alias(flag))
+        same = F.lit(True)
+        for c, value in key.items():
+            same = same & (value == F.col(f"{flag}_{c}"))
+        rows = rows.join(broadcast_if_small(keys), same, "left")
+        rules[name] = F.col(flag).isNotNull()
+    return rows.select(*columns, _rules_array(rules).alias("rules"))
+
+
+def tag_sessions(db: Db) -> DataFrame:
+    """Every stored session with the sorted names of the rules it breaks."""
+    return _tagged(db, "sessions")
 
 
 def tag_riders(db: Db) -> DataFrame:
     """Every stored rider row with the sorted names of the rules it breaks."""
-    dup = db.riders.groupBy("rider_id").agg(F.count(F.lit(1)).alias("_rows")) \
-        .where(F.col("rider_id").isNotNull() & (F.col("_rows") > 1)) \
-        .select("rider_id", F.lit(True).alias("_dup"))
-    lost = dangling_keys(db.riders, stored_key("class_id"), db.classes, stored_key("class_id")) \
-        .select(F.col("_key").alias("_class_key"), F.lit(True).alias("_lost_class"))
-    t = (db.riders.withColumn("_class_key", stored_key("class_id"))
-         .join(dup, "rider_id", "left").join(lost, "_class_key", "left"))
-    rules = dict(row_rules()["riders"])
-    rules.update({"pk_riders": F.coalesce(F.col("_dup"), F.lit(False)),
-                  "fk_rider_class": F.coalesce(F.col("_lost_class"), F.lit(False))})
-    return t.select(*db.riders.columns, _rules_array(rules).alias("rules"))
-
-
-def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows without the rules column, quarantined rows with it)."""
-    bad = F.size("rules") > 0
-    return tagged.where(~bad).drop("rules"), tagged.where(bad)
+    return _tagged(db, "riders")
 
 
 # Reference queries (DuckDB, over views named after the stored tables) stating

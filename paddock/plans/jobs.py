@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from paddock.operators import reports
-from paddock.sources.tables import load_db, load_table
+from paddock.schema import SESSIONS, TABLES
+from paddock.sources.tables import load_db, load_table, scan_table, table_path
 
 # Default arguments of the drill-down reports: the track office's pool account
 # (rider 10, the first id ever issued) and the class it is registered in.
@@ -21,8 +23,8 @@ REPORT_RIDER = 10
 
 
 def scan_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored sessions, read with the declared schema."""
-    return load_table(spark, tables_dir, "sessions")
+    """The stored sessions, read with the declared schema; every part file must have all columns."""
+    return scan_table(spark, table_path(tables_dir, "sessions"), SESSIONS)
 
 
 def summary_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,12 +126,11 @@ def audit_double_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_and_write(spark: SparkSession, tagged: DataFrame, job: str) -> DataFrame:
-    from paddock.sources.store import fresh_dir, write_table
+    """Write rows that break no rule under ``clean=true``, the others under ``clean=false``; return the latter."""
+    from paddock.sources.store import fresh_dir
     out = fresh_dir(spark, job)
-    tagged = write_table(tagged, f"{out}/tagged")
-    clean, quarantined = _quality().split_tagged(tagged)
-    write_table(clean, f"{out}/clean")
-    return write_table(quarantined, f"{out}/quarantined")
+    tagged.withColumn("clean", F.size("rules") == 0).write.partitionBy("clean").parquet(out)
+    return spark.read.schema(T.StructType([*tagged.schema.fields, T.StructField("clean", T.BooleanType())])).parquet(out).where("not clean").drop("clean")
 
 
 def quarantine_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,6 +374,49 @@ def save_load_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_saved_db(spark, out).sessions
 
 
+def reset_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new, empty database beside the stored one: per table the rows stored, the rows there now, and its columns."""
+    from paddock.sources.store import empty_db, fresh_dir, load_saved_db, save_db
+    out, stored = fresh_dir(spark, "reset_tables"), load_db(spark, tables_dir)
+    save_db(empty_db(spark), out)
+    fresh = load_saved_db(spark, out)
+    rows = None
+    for name in TABLES:
+        before, after = getattr(stored, name), getattr(fresh, name)
+        columns = F.array(*map(F.lit, after.columns)).alias("columns")
+        row = before.agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(after.agg(F.count(F.lit(1)).alias("rows_after"))) \
+            .select(F.lit(name).alias("table_name"), "rows_before", "rows_after", columns)
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
+def enforce_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the tables cut to rows that keep every rule, and what was removed; return the sessions that stay."""
+    from paddock.operators.constraints import enforce
+    from paddock.sources.store import fresh_dir, write_table
+    out = fresh_dir(spark, "enforce_constraints")
+    judged = enforce(load_db(spark, tables_dir), lambda df, name: write_table(df, f"{out}/judged/{name}"))
+    kept = {name: write_table(df.where("rule is null").select(TABLES[name].names), f"{out}/{name}") for name, df in judged.items()}
+    for name, df in judged.items():
+        removed = df.where("rule is not null")
+        if name == "riders":
+            removed = removed.unionByName(df.where("cleared_class is not null").withColumns({"rule": F.lit("fk_rider_class"), "class_id": F.col("cleared_class")}))
+        write_table(removed, f"{out}/removed/{name}")
+    return kept["sessions"]
+
+
+def maintained_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A copy of the database kept in place, after each request log went through as one batch; returns its sessions."""
+    from paddock.plans.maintained import MaintainedDb
+    from paddock.sources.store import fresh_dir
+    from paddock.sources.tables import load_log
+    kept = MaintainedDb(spark, fresh_dir(spark, "maintained"))
+    kept.create(load_db(spark, tables_dir))
+    for batch, kind in enumerate(LOG_NAMES, 1):
+        kept.apply(batch, kind, load_log(spark, tables_dir, kind))
+    return kept.load().sessions
+
+
 # Approximate figures ----------------------------------------------------------
 
 def _sketches():
@@ -446,6 +490,14 @@ def command_log_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_command_log(spark, tables_dir)["classes"]
 
 
+def refused_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every refused request of the six logs with the column and value at fault."""
+    from paddock.operators.corrections import corrections
+    from paddock.sources.tables import load_log
+    outcomes = run_command_log(spark, tables_dir)["outcomes"]
+    return corrections(outcomes, {name: load_log(spark, tables_dir, name) for name in LOG_NAMES})
+
+
 def request_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paddock.operators import command_log
     return command_log.outcome_counts(run_command_log(spark, tables_dir)["outcomes"])

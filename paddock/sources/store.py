@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from paddock.db import Db
-from paddock.schema import TABLES
+from paddock.schema import FIRST_RIDER_ID, TABLES
 from paddock.sources.tables import read_table
 
 NEXT_RIDER_ID = T.StructType([T.StructField("next_rider_id", T.LongType())])
@@ -71,6 +71,11 @@ def save_db(db: Db, path: str) -> Db:
     return Db(**out, next_rider_id=next_id)
 
 
+def empty_db(spark: SparkSession) -> Db:
+    """A database without rows, whose first rider will get the first id."""
+    return Db(**{name: spark.createDataFrame([], schema) for name, schema in TABLES.items()}, next_rider_id=FIRST_RIDER_ID)
+
+
 def load_saved_db(spark: SparkSession, path: str) -> Db:
     """Read back a folder written by :func:`save_db`."""
     tables = {name: read_table(spark, os.path.join(path, name), schema)
