@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from paddock.llm.tables import Work, let
 
@@ -41,6 +41,9 @@ GENERATORS = {
     "phone": r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
 CONTEXT = 24
+PIECE = 256
+# What is known of a match: its place, text and surroundings, its kind's number, and whether its rule holds.
+_MATCHES = "array<struct<start:int,end:int,value:string,before:string,after:string,kind:int,valid:boolean>>"
 CONTEXT_WORDS = {
     "email": "mail|contact|write|kontakt|courriel|correo",
     "phone": "phone|tel|call|mobile|fax|anruf|appel|llam",
@@ -54,25 +57,53 @@ FEATURES = ("is_email", "is_ip", "is_card", "is_phone", "length", "digits", "sep
             "luhn", "parts_fit", "hinted", "after_letter", "before_letter")
 
 
+def running_sums(sizes: Column) -> Column:
+    """The running sums of an array, in time that hardly grows faster than its length.
+
+    Adding to an array copies it, so sums are made in pieces of ``PIECE``, which
+    are then raised by the totals of those before them.
+    """
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
+
+    def short(values: Column) -> Column:
+        return F.aggregate(values, none, lambda s, x: F.struct((s["at"] + x).alias("at"), F.concat(s["out"], F.array(s["at"] + x)).alias("out")),
+                           lambda s: s["out"])
+
+    def last(piece: Column) -> Column:
+        return F.get(piece, F.size(piece) - 1)
+
+    def raised(pieces: Column) -> Column:
+        return F.flatten(F.zip_with(pieces, short(F.transform(pieces, last)), lambda p, total: let(
+            total - last(p), lambda before: F.transform(p, lambda x: x + before))))
+
+    def pieces(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(PIECE))
+        return F.transform(starts, lambda i: short(F.slice(values, i, F.lit(PIECE))))
+
+    return let(let(sizes, pieces), raised)
+
+
 def spans(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern`` in order: array of (start, end, value), in code points.
+    """Every match of ``pattern`` in order: array of (start, end, value, before, after), in code points.
 
     Matches and the pieces between them alternate, so running lengths give the
-    offsets.
+    offsets.  ``before`` and ``after`` are the text next to the match, taken from
+    the pieces and the neighbouring matches rather than from the whole text.
     """
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out"))
 
-    def step(state: Column, item: Column) -> Column:
-        start = state["at"] + item["gap"]
-        end = start + F.length(item["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), item["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
+    def placed(found: Column, gaps: Column, ends: Column) -> Column:
+        def span(value: Column, i: Column) -> Column:
+            before = F.right(F.concat(F.coalesce(F.get(found, i - 1), F.lit("")), F.get(gaps, i)), F.lit(CONTEXT))
+            after = F.left(F.concat(F.get(gaps, i + 1), F.coalesce(F.get(found, i + 1), F.lit(""))), F.lit(1))
+            end = F.get(ends, i)
+            return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"), before.alias("before"), after.alias("after"))
+        return F.transform(found, span)
 
     def offsets(found: Column) -> Column:
-        gaps = F.transform(F.split(text, pattern, -1), F.length)
-        pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)),
-                           lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-        return F.when(F.size(found) > 0, F.aggregate(pairs, empty, step, lambda s: s["out"])).otherwise(empty["out"])
+        none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
+        return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), lambda gaps: let(
+            running_sums(F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda v, g: F.length(v) + F.length(g))),
+            lambda ends: placed(found, gaps, ends)))).otherwise(none)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), offsets)
 
@@ -96,13 +127,13 @@ def passes(kind: str, value: Column) -> Column:
 
 def _candidates(text: Column, pattern: str, kind: str, valid: Callable[[Column], Column]) -> Column:
     return F.transform(spans(text, pattern), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+        *[s[c].alias(c) for c in ("start", "end", "value", "before", "after")],
         F.lit(KINDS.index(kind)).alias("kind"), valid(s["value"]).alias("valid")))
 
 
 def base_matches(text: Column) -> Column:
-    """All matches of the base patterns, valid or not: array of (start, end, value, kind number, valid)."""
-    none = F.array().cast("array<struct<start:int,end:int,value:string,kind:int,valid:boolean>>")
+    """All matches of the base patterns, valid or not."""
+    none = F.array().cast(_MATCHES)
     found = {k: _candidates(text, BASE[k], k, lambda value, k=k: passes(k, value)) for k in KINDS}
     return F.concat(*[F.when(F.contains(text, F.lit(HINTS[k])), c).otherwise(none) if k in HINTS else c
                       for k, c in found.items()])
@@ -186,21 +217,18 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     ``base_sha256`` is the hash of the spans that passed their rules; ``spans``
     lists those and the ones the trees added, which never overlap them.  A null
-    text counts as empty.  Other columns are ignored.
+    text counts as empty.  Rows that repeat a text get the same spans.  Other
+    columns are ignored; an empty table gives an empty result.
     """
     work = Work(documents.sparkSession, "personal_data")
     text = F.coalesce(F.col("text"), F.lit(""))
     more = F.when(text.rlike(r"[0-9]{3}[ .-][0-9]{4}|(?i)[(\[]at[)\]]"), generated(text)).otherwise(
-        F.array().cast("array<struct<start:int,end:int,value:string,kind:int,valid:boolean>>"))
+        F.array().cast(_MATCHES))
 
-    def surrounded(found: Column, rule: bool) -> Column:
-        return F.transform(found, lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["kind"].alias("kind"),
-            s["valid"].alias("valid"), F.lit(rule).alias("from_rule"),
-            F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("before"),
-            F.substring(text, s["end"] + 1, F.lit(1)).alias("after")))
+    def from_rule(found: Column, rule: bool) -> Column:
+        return F.transform(found, lambda s: s.withField("from_rule", F.lit(rule)))
 
-    rows = work.keep(documents.select("doc_id", F.concat(surrounded(base_matches(text), True), surrounded(more, False)).alias("found"))
+    rows = work.keep(documents.select("doc_id", F.concat(from_rule(base_matches(text), True), from_rule(more, False)).alias("found"))
                      .withColumn("row", F.monotonically_increasing_id()), "matches")
     candidates = rows.select("row", F.explode("found").alias("s")).select("row", "s.*")
     model = train(candidates, work)
@@ -208,12 +236,16 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     if model.trees is None:
         rows = rows.withColumn("added", F.filter("found", lambda s: F.lit(False)))
     else:
-        open_ones = (rows.select("row", "base", F.explode(F.filter("found", lambda s: ~s["valid"])).alias("s"))
-                     .where(~F.exists("base", lambda b: (b["start"] < F.col("s.end")) & (F.col("s.start") < b["end"])))
-                     .select("row", "s.*"))
+        # By start, the valid spans before a candidate end before it, and those after it start behind it.
+        earlier = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        later = Window.partitionBy("row").orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1)
+        open_ones = (rows.where(F.exists("found", lambda s: ~s["valid"])).select("row", F.explode("found").alias("s")).select("row", "s.*")
+                     .withColumn("reached", F.max(F.when(F.col("valid"), F.col("end"))).over(earlier))
+                     .withColumn("next", F.min(F.when(F.col("valid"), F.col("start"))).over(later))
+                     .where(~F.col("valid") & (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce("next", F.col("end")) >= F.col("end"))))
         chosen = (model.trees.transform(_vectors(open_ones))
                   .where(vector_to_array("probability")[1] >= model.threshold)
-                  .groupBy("row").agg(F.collect_set(F.struct("start", "end", "value", "kind", "valid", "from_rule", "before", "after")).alias("added")))
+                  .groupBy("row").agg(F.collect_set(F.struct("start", "end", "value", "before", "after", "kind", "valid", "from_rule")).alias("added")))
         rows = rows.join(chosen, "row", "left")
     return rows.select(
         "doc_id", *[_count("base", i).alias(f"n_{k}") for i, k in enumerate(KINDS)],

@@ -122,6 +122,14 @@ def test_base_spans_equal_plain_patterns(spark):
         assert set(filter(None, text.split(","))) <= set(r.spans.split(","))
 
 
+def test_many_matches_in_one_text(spark):
+    text = " ".join(f"10.0.{i % 256}.7 é" for i in range(60_000))
+    found = personal_data.find_personal_data(documents(spark, [text])).first()
+    at = [m.span() for m in re.finditer(r"[0-9.]+", text)]
+    assert found.n_ip == len(at) == 60_000
+    assert found.base_sha256 == hashlib.sha256(",".join(f"ip:{a}:{b}" for a, b in at).encode()).hexdigest()
+
+
 def test_archive_round_trip_and_lookup(spark):
     # Made-up pages for the test; one is longer than a gzip member may be.
     pages = [(1, "http://www.example.com/a?b=1", "<p>é</p>"), (2, "https://example.org:8080/", "x" * 9_000_000),
