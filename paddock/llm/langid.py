@@ -6,6 +6,9 @@ over hashed letter n-grams tells the languages with a 1 from those with a 0
 codeword that fits the classifiers' margins with the least loss, each bit
 weighted by how far apart its two sides are.  Two codewords that fit almost
 equally well flag the text as ambiguous.
+
+The codewords only tell languages from each other.  Whether a text is in any of
+them shows in how common its n-grams are in the language chosen.
 """
 
 from __future__ import annotations
@@ -24,6 +27,11 @@ TRAINING_ROWS = 12_000
 DIMENSIONS = 1 << 14
 # Below this share of the vote over the runner-up a text counts as ambiguous.
 AMBIGUOUS_BELOW = 0.6
+# A text is foreign if its n-grams are exp(1.5) times rarer in its language than if all n-grams were equally common.
+# Random letters and other languages lie at -1.9 to -3.8, texts in a learned language above -0.2.
+FOREIGN_BELOW = -1.5
+# Shorter texts have too few n-grams to judge.
+FEWEST_GRAMS = 100
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[128:] = np.arange(128, 256)
 _LETTERS[ord("a"):ord("z") + 1] = _LETTERS[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -75,6 +83,7 @@ class LanguageModel:
     code: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
+    commonness: np.ndarray  # by n-gram and language, the logarithm of its share over an equal share
 
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(index of the nearest codeword, its share of the vote) for each row of bit margins."""
@@ -109,22 +118,23 @@ def train(documents: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     shares = np.full((len(languages), DIMENSIONS), 0.5)
     shares[[languages.index(x) for x in table["lang"]], table["gram"].astype(int)] += table["n"]
     shares /= shares.sum(1, keepdims=True)
-    code = codewords(len(languages))
+    code, commonness = codewords(len(languages)), np.log(shares * DIMENSIONS).T
     if len(languages) < 2:
-        return LanguageModel(languages, code, np.zeros((DIMENSIONS, 1)), np.ones(1))
+        return LanguageModel(languages, code, np.zeros((DIMENSIONS, 1)), np.ones(1), commonness)
     ones = np.array([shares[bit].mean(0) for bit in code.T])
     zeros = np.array([shares[~bit].mean(0) for bit in code.T])
     weights = np.log(ones / zeros)
     trust = ((ones - zeros) * weights).sum(1)
-    return LanguageModel(languages, code, weights.T, trust / trust.mean())
+    return LanguageModel(languages, code, weights.T, trust / trust.mean(), commonness)
 
 
 def identify(documents: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every document with ``lang_pred``, ``score`` and ``ambiguous``.
+    """The columns ``keep`` of every document with ``lang_pred``, ``score``, ``ambiguous`` and ``foreign``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text when the model learned no language.  ``score`` is the chosen
-    language's share of the vote.
+    language's share of the vote.  ``foreign`` marks texts that are in none of
+    the learned languages, such as random letters.
     """
 
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -132,14 +142,18 @@ def identify(documents: DataFrame, model: LanguageModel, keep: list[str]) -> Dat
             known = np.array([t is not None and any(map(str.isalpha, t)) for t in batch], bool)
             if not model.languages:
                 known[:] = False
-            names, scores = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
+            names, scores, foreign = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch)), np.zeros(len(batch), bool)
             if known.any():
-                margins = np.array([gram_counts(t) @ model.weights for t in batch[known]])
+                # For each text its margins, how common its n-grams are in each language, and their number.
+                found = np.array([gram_counts(t) @ evidence for t in batch[known]])
+                margins, common, grams = np.split(found, [model.weights.shape[1], -1], 1)
                 best, scores[known] = model.decode(margins)
                 names[known] = np.array(model.languages, object)[best]
-            yield pd.DataFrame({"lang_pred": names, "score": scores, "ambiguous": known & (scores < AMBIGUOUS_BELOW)})
+                foreign[known] = (grams[:, 0] >= FEWEST_GRAMS) & (common[np.arange(len(best)), best] < FOREIGN_BELOW * grams[:, 0])
+            yield pd.DataFrame({"lang_pred": names, "score": scores, "ambiguous": known & (scores < AMBIGUOUS_BELOW), "foreign": foreign})
 
-    udf = F.pandas_udf(predict, "lang_pred string, score double, ambiguous boolean")
+    evidence = np.hstack([model.weights, model.commonness, np.ones((DIMENSIONS, 1))])
+    udf = F.pandas_udf(predict, "lang_pred string, score double, ambiguous boolean, foreign boolean")
     return documents.select(*keep, udf("text").alias("_found")).select(*keep, "_found.*")
 
 
@@ -152,7 +166,8 @@ def identify_documents(documents: DataFrame) -> DataFrame:
     """Train on three quarters of the documents and predict all of them.
 
     One row per document row: ``doc_id``, ``held_out``, ``lang_pred``,
-    ``score``, ``ambiguous``.  Further columns are ignored.
+    ``score``, ``ambiguous``, ``foreign``.  Rows that repeat a text get the same
+    answer.  Further columns are ignored; an empty table gives an empty result.
     """
     held = F.coalesce(held_out(F.col("doc_id")), F.lit(False))
     model = train(documents.where(~held).select("lang", "text"))
@@ -160,9 +175,10 @@ def identify_documents(documents: DataFrame) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The document rows whose language can be told, with all their columns.
+    """The document rows in a language that some documents are labelled with, with all their columns.
 
-    Texts without a letter go.  Ambiguous texts stay: their language is
+    Texts without a letter go, as do random letters and texts in other languages
+    (from ``FEWEST_GRAMS`` n-grams on).  Ambiguous texts stay: their language is
     doubtful, not their worth.  Where no document is labelled, no language can
     be learned, and every text with a letter stays.
     """
@@ -171,4 +187,4 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     rows = documents.select(F.struct("*").alias("row"), "text")
-    return identify(rows, model, ["row"]).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    return identify(rows, model, ["row"]).where((F.col("lang_pred") != UNKNOWN) & ~F.col("foreign")).select("row.*")

@@ -178,6 +178,17 @@ def test_unlabelled_corpus_is_kept(spark):
     assert sorted(r.doc_id for r in langid.keep_identified(docs).collect()) == list(range(8))
 
 
+def test_texts_in_no_learned_language_go(spark, sf_dir):
+    # Made-up noise for the test, and a sentence in a language that no document has.
+    rnd = random.Random(8)
+    noise = " ".join("".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rnd.randint(2, 9))) for _ in range(60))
+    foreign = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto."
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    more = spark.createDataFrame([(-1, noise, None), (-2, foreign, None), (-3, "ab", None), (-4, "12", None)], docs.schema)
+    kept = {r.doc_id for r in langid.keep_identified(docs.unionByName(more)).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.select("doc_id").collect()} | {-3}
+
+
 def test_learned_operators_on_held_out_documents(spark, sf_dir):
     docs, labels = read(spark, sf_dir, "documents").select("doc_id", "lang"), read(spark, sf_dir, "labels")
     rows = queries.identify_languages(spark, sf_dir).where("held_out").join(docs, "doc_id").collect()
