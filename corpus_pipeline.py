@@ -15,7 +15,7 @@ from paddock.llm.tables import Work, read
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts whose language can't be told, as they have no letters."""
+    """Drop texts without letters, of random letters, or in a language that no document is labelled with."""
     return langid.keep_identified(docs)
 
 
