@@ -34,6 +34,7 @@ LENGTH, ANCHOR = 400, 128
 BATCHES = 4
 PART = 21
 _CHOICES = LENGTH - ANCHOR + 1
+BROADCAST_RUNS = 500_000  # at most 64 bytes each
 _RUNS = 1000  # runs hashed together
 _PIECE = 1 << 20  # passages worked on at a time
 _PLACE_BITS = np.uint64(21)
@@ -214,10 +215,15 @@ def cut_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "passage": hashes.of(at, at + LENGTH).view(np.int64)})
 
 
+def _by_text(rows: DataFrame, name: str) -> DataFrame:
+    """The distinct ``rows`` of each ``text_key`` as one array, to be broadcast only if all rows together are few."""
+    lists = rows.groupBy("text_key").agg(F.collect_set(F.struct("*")).alias(name))
+    return F.broadcast(lists) if rows.limit(BROADCAST_RUNS + 1).count() <= BROADCAST_RUNS else lists
+
+
 def _with_runs(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The texts that ``wanted`` names, each with its ``runs``."""
-    runs = wanted.groupBy("text_key").agg(F.collect_list(F.struct("*")).alias("runs"))
-    return texts.join(broadcast_if_small(runs, 100_000), "text_key").select("text", "runs")
+    return texts.join(_by_text(wanted, "runs"), "text_key").select("text", "runs")
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
@@ -298,8 +304,7 @@ def remove_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
     cover = whole.unionByName(partly.join(whole, "around", "left_anti"))
     spans = (runs.join(broadcast_if_small(work.keep(cover, "cover")), "around")
              .select("text_key", (F.col("low") + F.col("first")).alias("start"),
-                     (F.coalesce(F.col("low") + F.col("last"), F.col("high")) + LENGTH).alias("end"))
-             .groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+                     (F.coalesce(F.col("low") + F.col("last"), F.col("high")) + LENGTH).alias("end")))
     spans = work.keep(spans, "spans")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, shortened boolean")
@@ -313,5 +318,5 @@ def remove_repeats(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
             rows.append((size, removed, n, hashlib.sha256(data).hexdigest(), removed > 0))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "shortened"])
 
-    return (texts.join(broadcast_if_small(spans, 100_000), "text_key", "left")
+    return (texts.join(_by_text(spans, "spans"), "text_key", "left")
             .select("doc_id", cut("text", "spans.start", "spans.end").alias("left")).select("doc_id", "left.*"))
