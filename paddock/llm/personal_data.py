@@ -2,11 +2,12 @@
 
 Emails, IP addresses, payment cards and phone numbers that pass their rules are
 always reported.  High-recall generators propose further, overlapping
-candidates (numbers without a country code, spelled-out ``at`` and ``dot``,
-longer or shorter digit groups).  Gradient-boosted trees score them by their
-format and the words around them.  The trees learn from matches that passed or
-failed the rules, and a threshold set on candidates that they haven't seen
-selects which ones are reported as well.
+candidates: number groups that may be phone numbers without a country code, and
+addresses with a spelled-out ``at`` or ``dot``.  They also match inside the
+emails and phone numbers found by rule, without the mark that the rule goes by.
+Those are the known examples: gradient-boosted trees learn their format and the
+words around them, against all other candidates.  As some of the others are
+right too, scores are calibrated by those of known examples kept back.
 
 Everything is DataFrame functions and Spark ML.  Offsets count code points.
 """
@@ -35,11 +36,14 @@ BASE = {
 }
 # Cheap tests that a text must pass before a pattern is tried on it.
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
+_HOST = "[A-Za-z0-9-]{1,63}+"
 GENERATORS = {
-    "email": rf"(?i)(?<![{_RUN}])[{_RUN}]{{1,64}}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{{1,63}}+"
-             r"(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}+){1,5}+",
-    "phone": r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "email": rf"(?i)(?<![{_RUN}])[{_RUN}]{{1,64}}+(?:(?:@| ?[(\[]at[)\]] ?){_HOST}(?:(?:\.| ?[(\[]dot[)\]] ?| dot ){_HOST}){{1,5}}+"
+             rf"| at {_HOST}(?: dot {_HOST}){{1,5}}+)",
+    "phone": r"(?<![0-9+.])(?:\([0-9]{2,5}\)[ ./-]?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ ./-][0-9]{2,8}){0,4}+(?![0-9])",
 }
+# Cheap tests that a text must pass before a generator is tried on it.
+GENERATOR_HINTS = {"email": r"(?i)@|[(\[]at[)\]]| at [A-Za-z0-9-]+ dot ", "phone": r"[0-9][ )./-][0-9 ./-]"}
 CONTEXT = 24
 PIECE = 256
 # What is known of a match: its place, text and surroundings, its kind's number, and whether its rule holds.
@@ -47,14 +51,11 @@ _MATCHES = "array<struct<start:int,end:int,value:string,before:string,after:stri
 CONTEXT_WORDS = {
     "email": "mail|contact|write|kontakt|courriel|correo",
     "phone": "phone|tel|call|mobile|fax|anruf|appel|llam",
-    "card": "card|visa|credit|karte|carte|tarjeta",
-    "ip": "ip|host|server|address|login",
 }
-# Candidates that the trees learn from, and the share of right choices that the threshold must reach.
+# About as many candidates as the trees learn from.
 TRAINING_ROWS = 20_000
-PRECISION = 0.98
-FEATURES = ("is_email", "is_ip", "is_card", "is_phone", "length", "digits", "separators", "different",
-            "luhn", "parts_fit", "hinted", "after_letter", "before_letter")
+FEATURES = ("is_phone", "digits", "different", "groups", "first_group", "last_group", "dots", "slashes", "labels", "last_label", "hinted",
+            "before_letter")
 
 
 def running_sums(sizes: Column) -> Column:
@@ -141,25 +142,53 @@ def base_matches(text: Column) -> Column:
 
 def generated(text: Column) -> Column:
     """Candidates of the generators, in the form of :func:`base_matches` and not valid by rule."""
-    return F.concat(*[_candidates(text, pattern, kind, lambda value: F.lit(False)) for kind, pattern in GENERATORS.items()])
+    none = F.array().cast(_MATCHES)
+    return F.concat(*[F.when(text.rlike(GENERATOR_HINTS[kind]), _candidates(text, pattern, kind, lambda value: F.lit(False))).otherwise(none)
+                      for kind, pattern in GENERATORS.items()])
 
 
 def features(rows: DataFrame) -> DataFrame:
-    """Numbers that describe a candidate's format and surroundings (``value``, ``kind``, ``before``, ``after``)."""
-    value, kind, digits = F.col("value"), F.col("kind"), digits_of(F.col("value"))
+    """Numbers that describe a candidate's format and surroundings (``value``, ``kind``, ``before``, ``after``).
+
+    Spelled-out marks count as the marks themselves and a leading zero is left
+    out, so a candidate looks the same whether or not a rule could find it.
+    """
+    kind = F.col("kind")
+    phone = kind == KINDS.index("phone")
+    plain = F.regexp_replace(F.regexp_replace("value", r"(?i) ?[(\[]at[)\]] ?| at ", "@"), r"(?i) ?[(\[]dot[)\]] ?| dot ", ".")
+    plain = F.when(phone, F.regexp_replace("value", r"^\(?0?", "")).otherwise(plain)
+    groups = F.filter(F.split(plain, "[^0-9]+"), lambda g: g != "")
+    labels = F.split(F.substring_index(plain, "@", -1), r"\.")
     hinted = F.lit(False)
-    for i, k in enumerate(KINDS):
-        hinted = hinted | (kind == i) & F.lower("before").rlike(CONTEXT_WORDS[k])
+    for k, words in CONTEXT_WORDS.items():
+        hinted = hinted | (kind == KINDS.index(k)) & F.lower("before").rlike(words)
     made = {
-        **{f"is_{k}": kind == i for i, k in enumerate(KINDS)},
-        "length": F.length(value), "digits": F.length(digits),
-        "separators": F.length(value) - F.length(F.regexp_replace(value, r"[\s().@-]", "")),
-        "different": F.size(F.array_distinct(F.split(digits, ""))),
-        "luhn": F.coalesce(F.call_function("luhn_check", digits), F.lit(False)),
-        "parts_fit": passes("ip", F.when(kind == 1, value).otherwise("0")),
-        "hinted": hinted, "after_letter": F.col("before").rlike(r"[\p{L}=_\"]$"),
-        "before_letter": F.col("after").rlike(r"^[\p{L}=_\"]")}
-    return rows.withColumns({k: c.cast("double") for k, c in made.items()})
+        "is_phone": phone, "digits": F.length(digits_of(plain)),
+        "different": F.size(F.array_distinct(F.split(digits_of(plain), ""))),
+        "groups": F.size(groups), "first_group": F.length(F.get(groups, F.lit(0))),
+        "last_group": F.length(F.get(groups, F.size(groups) - 1)),
+        "dots": phone & F.contains(plain, F.lit(".")), "slashes": F.contains(plain, F.lit("/")),
+        "labels": F.when(~phone, F.size(labels)), "last_label": F.when(~phone, F.length(F.get(labels, F.size(labels) - 1))),
+        "hinted": hinted, "before_letter": F.col("after").rlike(r"^[\p{L}=_\"]")}
+    return rows.withColumns({k: F.coalesce(c.cast("double"), F.lit(0.0)) for k, c in made.items()})
+
+
+def place_candidates(rows: DataFrame) -> DataFrame:
+    """The generators' candidates in ``rows`` (``row``, ``found``), with where they stand to the spans found by rule.
+
+    ``known`` ones overlap a span of their own kind, ``free`` ones overlap none.
+    """
+    # By start, the last end so far and the next start are enough to tell, in one pass each way.
+    earlier = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    crossed = (F.col("reached.end") > F.col("start"), F.col("next.start") < F.col("end"))
+    known = [F.coalesce(c & (F.col(f"{side}.kind") == F.col("kind")), F.lit(False)) for c, side in zip(crossed, ("reached", "next"))]
+    return (rows.where(F.exists("found", lambda s: ~s["valid"])).select("row", F.explode("found").alias("s")).select("row", "s.*")
+            .withColumn("reached", F.max(F.when(F.col("valid"), F.struct("end", "kind"))).over(earlier))
+            .withColumn("next", F.min(F.when(F.col("valid"), F.struct("start", "kind"))).over(later))
+            .where("not valid").withColumn("known", known[0] | known[1])
+            .withColumn("free", ~F.coalesce(crossed[0], F.lit(False)) & ~F.coalesce(crossed[1], F.lit(False)))
+            .drop("reached", "next"))
 
 
 @dataclass(frozen=True)
@@ -175,30 +204,24 @@ def _vectors(rows: DataFrame) -> DataFrame:
 
 
 def train(candidates: DataFrame, work: Work, rows: int = TRAINING_ROWS) -> SpanModel:
-    """Boosted trees that tell valid base matches from failed ones, learned from about ``rows`` of them.
+    """Boosted trees that tell known candidates from the others, learned from about ``rows`` of them.
 
-    A quarter of the sample is kept back.  The threshold is the lowest score
-    from which on at least ``PRECISION`` of that quarter's candidates are valid.
+    The others hold right ones too, so the trees' score is the chance of being
+    right times the share of right ones that are known.  That share is the mean
+    score of the known ones in a quarter of the sample that is kept back, and a
+    candidate is right if its score is at least half of it.
     """
-    base = candidates.where("from_rule")
-    share = min(1.0, rows / max(1, base.count()))
+    share = min(1.0, rows / max(1, candidates.count()))
     place = F.pmod(F.xxhash64("value", "before"), F.lit(1 << 20))
-    sample = work.keep(_vectors(base.where(place < int(share * (1 << 20)) + 1))
-                       .select("features", F.col("valid").cast("double").alias("label"),
+    sample = work.keep(_vectors(candidates.where(place < int(share * (1 << 20)) + 1))
+                       .select("features", F.col("known").cast("double").alias("label"),
                                (F.pmod(F.xxhash64("value"), F.lit(4)) == 0).alias("kept_back")), "sample")
-    counts = sample.where("not kept_back").agg(F.sum("label").alias("right"), F.sum(1 - F.col("label")).alias("wrong")).first()
-    if not counts["right"] or not counts["wrong"]:
+    counts = sample.where("not kept_back").agg(F.sum("label").alias("known"), F.sum(1 - F.col("label")).alias("others")).first()
+    if not counts["known"] or not counts["others"]:
         return SpanModel(None)
     trees = GBTClassifier(maxIter=8, maxDepth=4, seed=5).fit(sample.where("not kept_back").coalesce(4))
-    scored = (trees.transform(sample.where("kept_back"))
-              .select(F.floor(vector_to_array("probability")[1] * 100).alias("score"), "label")
-              .groupBy("score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("score")).collect())
-    threshold, right, n = 1.0, 0.0, 0
-    for row in scored:  # at most 101 rows
-        right, n = right + row["right"], n + row["n"]
-        if right >= PRECISION * n:
-            threshold = row["score"] / 100
-    return SpanModel(trees, max(threshold, 0.5))
+    known = trees.transform(sample.where("kept_back and label = 1")).agg(F.avg(vector_to_array("probability")[1])).first()[0]
+    return SpanModel(trees, (known or 1.0) / 2)
 
 
 def _count(found: str, kind: int) -> Column:
@@ -222,30 +245,18 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     work = Work(documents.sparkSession, "personal_data")
     text = F.coalesce(F.col("text"), F.lit(""))
-    more = F.when(text.rlike(r"[0-9]{3}[ .-][0-9]{4}|(?i)[(\[]at[)\]]"), generated(text)).otherwise(
-        F.array().cast(_MATCHES))
-
-    def from_rule(found: Column, rule: bool) -> Column:
-        return F.transform(found, lambda s: s.withField("from_rule", F.lit(rule)))
-
-    rows = work.keep(documents.select("doc_id", F.concat(from_rule(base_matches(text), True), from_rule(more, False)).alias("found"))
+    valid = F.filter(base_matches(text), lambda s: s["valid"])
+    rows = work.keep(documents.select("doc_id", F.concat(valid, generated(text)).alias("found"))
                      .withColumn("row", F.monotonically_increasing_id()), "matches")
-    candidates = rows.select("row", F.explode("found").alias("s")).select("row", "s.*")
+    candidates = work.keep(place_candidates(rows), "candidates")
     model = train(candidates, work)
     rows = rows.withColumn("base", F.filter("found", lambda s: s["valid"]))
     if model.trees is None:
         rows = rows.withColumn("added", F.filter("found", lambda s: F.lit(False)))
     else:
-        # By start, the valid spans before a candidate end before it, and those after it start behind it.
-        earlier = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-        later = Window.partitionBy("row").orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1)
-        open_ones = (rows.where(F.exists("found", lambda s: ~s["valid"])).select("row", F.explode("found").alias("s")).select("row", "s.*")
-                     .withColumn("reached", F.max(F.when(F.col("valid"), F.col("end"))).over(earlier))
-                     .withColumn("next", F.min(F.when(F.col("valid"), F.col("start"))).over(later))
-                     .where(~F.col("valid") & (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce("next", F.col("end")) >= F.col("end"))))
-        chosen = (model.trees.transform(_vectors(open_ones))
+        chosen = (model.trees.transform(_vectors(candidates.where("free")))
                   .where(vector_to_array("probability")[1] >= model.threshold)
-                  .groupBy("row").agg(F.collect_set(F.struct("start", "end", "value", "before", "after", "kind", "valid", "from_rule")).alias("added")))
+                  .groupBy("row").agg(F.collect_set(F.struct("start", "end", "value", "before", "after", "kind", "valid")).alias("added")))
         rows = rows.join(chosen, "row", "left")
     return rows.select(
         "doc_id", *[_count("base", i).alias(f"n_{k}") for i, k in enumerate(KINDS)],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import decontamination, langid, near_copies, near_vectors, personal_data, queries, repeats, sharding, warc
 from paddock.llm.tables import Work, read
-from tests.llm.conftest import prose
+from tests.llm.conftest import WORDS, prose
 
 
 def documents(spark, texts):
@@ -130,6 +130,24 @@ def test_many_matches_in_one_text(spark):
     assert found.base_sha256 == hashlib.sha256(",".join(f"ip:{a}:{b}" for a, b in at).encode()).hexdigest()
 
 
+def test_trees_choose_phone_numbers_without_a_country_code(spark):
+    """Made-up numbers for the test: phones with and without a country code, and dates, versions and amounts."""
+    rnd, texts, want = random.Random(4), [], {}
+    number = lambda n: "".join(rnd.choice("123456789") for _ in range(n))
+    for i in range(900):
+        phone = rnd.choice([f"{number(2)} {number(7)}", f"({number(3)}) {number(3)}-{number(4)}", f"{number(2)} {number(2)} {number(2)} {number(2)} {number(2)}"])
+        other = rnd.choice([f"20{number(2)}-{rnd.randint(10, 12)}-{rnd.randint(10, 28)}", f"{number(2)}.{number(2)}.{number(2)}", f"{number(2)} 000 000"])
+        value, lead = [(f"+49 {phone}", "call me: "), (phone, "call me: "), (other, "noted on ")][i % 3]
+        texts.append(f"{prose(i, 8)} {lead}{value} {prose(i + 1, 8)}")
+        want[i] = i % 3 < 2
+    texts += [f"mail {rnd.choice(WORDS)}{i if i % 2 else ''}@{rnd.choice(['mail.example', 'example'])}.com today" for i in range(40)] + ["mail jane.doe4 at mail dot example dot com", "mail ann [at] example.com"]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    right = [bool(found[i].spans) == want[i] for i in range(900)]
+    assert all(found[i].n_phone == (i % 3 == 0) for i in range(900))
+    assert np.mean(right[1::3]) > 0.9 and np.mean(right[2::3]) > 0.95
+    assert [found[i].spans for i in (940, 941)] == ["email:5:42", "email:5:25"]
+
+
 def test_archive_round_trip_and_lookup(spark):
     # Made-up pages for the test; one is longer than a gzip member may be.
     pages = [(1, "http://www.example.com/a?b=1", "<p>é</p>"), (2, "https://example.org:8080/", "x" * 9_000_000),
