@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
-A text is read clause by clause.  A first transducer turns words into tags:
-insult (with a weight), threat, target (someone addressed), negation, reported
-speech.  A second one runs over a clause's tags and writes one weighted match
-per insult or threat: plain, aimed at a target, negated, or reported.  The
-score comes from the matches of whole clauses, so "she said you are not an
-idiot" counts for less than "you idiot".
+A text is read clause by clause.  A lexicon turns words into tags: insult (with
+a weight), threat, target (someone addressed), negation, reported speech.  One
+small transducer each for targets, negations and reports marks the insults and
+threats that they act on.  Composed into a single machine they read a clause
+once and write its weighted matches: plain, aimed at a target, negated, or
+reported.  The score comes from the matches of whole clauses, so "she said you
+are not an idiot" counts for less than "you idiot".
 
 Insults are a seed list plus word stems learned from labelled documents.  How
 much each kind of match counts is fitted on labelled documents too, held close
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -83,28 +85,70 @@ class Lexicon:
         return self.fixed.get(word, ("", 0.0))
 
 
+# What the transducers read and write: a tag, and behind an insult or threat the marks it has got.
+MARKS = ("aimed", "negated", "reported")
+SYMBOLS = [("",), ("target",), ("negation",), ("report",)] + [
+    (tag, *marks) for tag in ("insult", "threat") for n in range(len(MARKS) + 1) for marks in combinations(MARKS, n)]
+Symbol = tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """Rewrites symbols one by one, from state 0: ``arcs[state][symbol]`` is the next state and the symbol written."""
+
+    arcs: list[dict[Symbol, tuple[int, Symbol]]]
+
+    def run(self, symbols: list[Symbol]) -> list[Symbol]:
+        state, out = 0, []
+        for symbol in symbols:
+            state, written = self.arcs[state][symbol]
+            out.append(written)
+        return out
+
+    def then(self, other: Transducer) -> Transducer:
+        """One machine that does what ``other`` does to this one's output."""
+        numbers, arcs = {(0, 0): 0}, []
+        for mine, its in (pairs := [(0, 0)]):  # grows while new pairs of states are found
+            row = {}
+            for symbol, (next_mine, between) in self.arcs[mine].items():
+                next_its, written = other.arcs[its][between]
+                pair = (next_mine, next_its)
+                if pair not in numbers:
+                    numbers[pair] = len(pairs)
+                    pairs.append(pair)
+                row[symbol] = (numbers[pair], written)
+            arcs.append(row)
+        return Transducer(arcs)
+
+
+def marker(trigger: str, mark: str, reach: int | None = REACH) -> Transducer:
+    """Marks insults and threats up to ``reach`` words after ``trigger``, or all later ones.
+
+    The state is the number of words that the trigger still reaches.
+    """
+    def arc(left: int, symbol: Symbol) -> tuple[int, Symbol]:
+        after = (reach or 1) if symbol[0] == trigger else left if reach is None else max(left - 1, 0)
+        if left and symbol[0] in ("insult", "threat"):
+            symbol = (symbol[0], *(m for m in MARKS if m == mark or m in symbol))
+        return after, symbol
+
+    return Transducer([{symbol: arc(left, symbol) for symbol in SYMBOLS} for left in range((reach or 1) + 1)])
+
+
+AIMED = marker("target", "aimed")
+GRAMMAR = AIMED.then(marker("negation", "negated")).then(marker("report", "reported", reach=None))
+
+
 def clause_matches(tags: list[tuple[str, float]]) -> Iterator[tuple[str, float]]:
     """(kind, weight) of every insult, and of every threat with a target, in one clause.
 
-    States are the distances to the last negation, target and report.  A target
-    may also follow its insult ("idiots like you").
+    A target may also follow its insult ("idiots like you"), so targets are read
+    backwards first.
     """
-    far = -REACH - 1
-    last = {"negation": far, "target": far}
-    reported = False
-    targets = [i for i, (tag, _) in enumerate(tags) if tag == "target"]
-    for i, (tag, weight) in enumerate(tags):
-        if tag in last:
-            last[tag] = i
-        elif tag == "report":
-            reported = True
-        elif tag in ("insult", "threat"):
-            aimed = i - last["target"] <= REACH or any(0 < t - i <= REACH for t in targets)
-            if tag == "threat" and not aimed:
-                continue
-            kind = ("negated" if i - last["negation"] <= REACH else "reported" if reported
-                    else "aimed" if aimed else "plain")
-            yield kind, weight
+    backwards = AIMED.run([(tag,) for tag, _ in reversed(tags)])
+    for symbol, (_, weight) in zip(GRAMMAR.run(backwards[::-1]), tags):
+        if symbol[0] == "insult" or symbol[0] == "threat" and "aimed" in symbol:
+            yield next((k for k in ("negated", "reported", "aimed") if k in symbol), "plain"), weight
 
 
 def match_features(text: str | None, lexicon: Lexicon) -> np.ndarray:
@@ -115,6 +159,8 @@ def match_features(text: str | None, lexicon: Lexicon) -> np.ndarray:
     if any(lexicon.tag(w)[0] in ("insult", "threat") for w in words):
         for clause in _CLAUSE_END.split(text):
             tags = [lexicon.tag(w) for w in _WORD.findall(clause)]
+            if not any(tag in ("insult", "threat") for tag, _ in tags):
+                continue
             for kind, weight in clause_matches(tags):
                 sums[kind] += weight
     return np.log1p([sums[k] for k in KINDS])
