@@ -1,16 +1,17 @@
 """Learned lap behaviour: predicting unreported laps and flagging implausible reports.
 
-The model is a per-rider median shrunk toward the overall median:
-
-    prediction = (n * rider_median + k * overall_median) / (n + k)
-
-where ``n`` is the rider's number of labelled sessions.  Small ``k`` trusts
-each rider's own history, large ``k`` trusts the whole track.  ``k`` is picked
-from a grid by mean absolute error on a seeded validation split of the
-labelled keys, so the model adapts to how much riders really differ.  Medians
-come from ``percentile_approx`` sketches, built map-side per rider, so a rider
-holding a large share of all sessions costs one bounded sketch per task; only
-scalars (the overall median, one error per grid value) reach the driver.
+The model is a median per rider (or per bike, or per season and hour) shrunk
+toward the overall median:
+
+    prediction = (n * own_median + k * overall_median) / (n + k)
+
+where ``n`` is the number of labelled sessions.  Small ``k`` trusts each one's
+own history, large ``k`` trusts the whole track.  ``k`` is picked from a grid by
+mean absolute error on a seeded validation split of the labelled keys, so the
+model adapts to how much riders really differ.  Everything is worked out from
+one table of how often each lap count occurs, so sessions are read once per
+model and a rider holding a large share of them costs one row per lap count;
+only scalars (the overall median, one error per grid value) reach the driver.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from paddock.schema import MIN_LAPS
 
 # Shrinkage strengths tried; None stands for "the overall median only".
 SHRINK_GRID = [0.0, 1.0, 3.0, 10.0, 30.0, 100.0, 300.0, None]
-MEDIAN_ACCURACY = 10000
 VALIDATION_SHARE = 10  # one labelled key in this many is held out when picking k
 # Modified z-score above which a value is an outlier (Iglewicz and Hoaglin),
 # and the factor that turns a median absolute deviation into a standard deviation.
 OUTLIER_Z = 3.5
 MAD_TO_SD = 1.4826
 KEY = ["session_date", "rider_id", "bike_id"]
+SEASON_AND_HOUR = "month(session_date) * 100 + hour(session_date)"
 
 
 def session_keys(sessions: DataFrame) -> DataFrame:
@@ -54,26 +55,39 @@ def held_out(seed: int, share: int = VALIDATION_SHARE) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in KEY]), F.lit(share)) == 0
 
 
-def _median(col: str) -> Column:
-    return F.percentile_approx(col, 0.5, MEDIAN_ACCURACY)
+def _median(value: Column | str) -> Column:
+    """The median of values that stand for ``_times`` sessions each."""
+    return F.percentile(value, F.lit(0.5), F.col("_times"))
 
 
 @dataclass(frozen=True)
 class LapModel:
+    by: str  # SQL expression of what laps are learned for
     overall: float
     shrink: float | None
-    riders: DataFrame  # rider_id, _m (median laps), _n (labelled sessions)
+    medians: DataFrame  # _own, _m (median laps), _n (labelled sessions)
+    counts: DataFrame  # _own, laps, _times: the labelled sessions
+
+    def _expected(self, rows: DataFrame, name: str) -> DataFrame:
+        medians = self.medians.withColumnRenamed("_own", "_known")
+        return rows.join(medians, F.col("_own") == F.col("_known"), "left").withColumn(
+            name, _shrunk(F.col("_m"), F.col("_n"), self.overall, self.shrink)).drop("_own", "_known", "_m", "_n")
 
-    def expected(self, keys: DataFrame) -> DataFrame:
-        """Add ``expected_laps`` (double) to rows holding a ``rider_id``."""
-        return keys.join(self.riders, "rider_id", "left").withColumn(
-            "expected_laps", _shrunk(F.col("_m"), F.col("_n"), self.overall, self.shrink)).drop("_m", "_n")
+    def expected(self, keys: DataFrame, name: str = "expected_laps") -> DataFrame:
+        """Add the expected laps (double) to rows that hold the columns of ``by``."""
+        return self._expected(keys.withColumn("_own", F.expr(self.by)), name)
 
     def predict(self, keys: DataFrame) -> DataFrame:
         """Add ``predicted_laps``: the expected laps rounded, never below the minimum."""
         return self.expected(keys).withColumn(
             "predicted_laps", F.greatest(F.round("expected_laps").cast("int"), F.lit(MIN_LAPS))).drop("expected_laps")
 
+    def spread(self) -> float:
+        """Median absolute deviation of labelled laps from their expectation, as a standard deviation."""
+        off = F.abs(F.col("laps") - F.col("expected_laps"))
+        mad = self._expected(self.counts, "expected_laps").agg(_median(off)).first()[0]
+        return max(float(mad or 0.0) * MAD_TO_SD, 1.0)
+
 
 def _shrunk(m: Column, n: Column, overall: float, k: float | None) -> Column:
     g = F.lit(float(overall))
@@ -82,26 +96,26 @@ def _shrunk(m: Column, n: Column, overall: float, k: float | None) -> Column:
     return F.coalesce((m * n + g * F.lit(k)) / (n + F.lit(k)), g)
 
 
-def _rider_medians(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("rider_id").agg(_median("laps").alias("_m"), F.count(F.lit(1)).alias("_n"))
+def _medians(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("_own").agg(_median("laps").alias("_m"), F.sum("_times").alias("_n"))
 
 
-def fit(rows: DataFrame, seed: int = 0) -> LapModel:
-    """Fit the shrunk rider median on labelled ``rows`` (session key and laps)."""
-    rows = rows.where(F.col("laps").isNotNull())
-    check, train = rows.where(held_out(seed)), rows.where(~held_out(seed))
-    overall = train.agg(_median("laps")).first()[0]
-    if overall is None:
-        overall = rows.agg(_median("laps")).first()[0]
-    if overall is None:
+def fit(rows: DataFrame, seed: int = 0, by: str = "rider_id") -> LapModel:
+    """Fit the shrunk median per ``by`` on labelled ``rows`` (session key and laps)."""
+    counts = (rows.where(F.col("laps").isNotNull())
+              .groupBy(F.expr(by).alias("_own"), held_out(seed).alias("_check"), "laps")
+              .agg(F.count(F.lit(1)).alias("_times")).checkpoint())
+    check, train = counts.where("_check"), counts.where("not _check")
+    full_overall = counts.agg(_median("laps")).first()[0]
+    if full_overall is None:
         raise ValueError("no labelled sessions to learn from")
-    riders = _rider_medians(train)
-    scored = check.join(riders, "rider_id", "left")
-    errors = scored.agg(*[F.avg(F.abs(F.col("laps") - _shrunk(F.col("_m"), F.col("_n"), overall, k)))
+    overall = train.agg(_median("laps")).first()[0]
+    overall = full_overall if overall is None else overall
+    scored = check.join(_medians(train).withColumnRenamed("_own", "_known"), F.col("_own") == F.col("_known"), "left")
+    errors = scored.agg(*[F.sum(F.col("_times") * F.abs(F.col("laps") - _shrunk(F.col("_m"), F.col("_n"), overall, k)))
                           .alias(f"e{i}") for i, k in enumerate(SHRINK_GRID)]).first()
     best = min(range(len(SHRINK_GRID)), key=lambda i: (errors[i] is None, errors[i] or 0.0, i))
-    full_overall = rows.agg(_median("laps")).first()[0]
-    return LapModel(overall=float(full_overall), shrink=SHRINK_GRID[best], riders=_rider_medians(rows))
+    return LapModel(by, float(full_overall), SHRINK_GRID[best], _medians(counts), counts.drop("_check"))
 
 
 def predict_missing_laps(sessions: DataFrame, seed: int = 0) -> DataFrame:
@@ -112,47 +126,34 @@ def predict_missing_laps(sessions: DataFrame, seed: int = 0) -> DataFrame:
 
 # Implausible lap reports ------------------------------------------------------------
 
-def _spread(expected: DataFrame) -> float:
-    """Median absolute deviation of labelled laps from their expectation, as a standard deviation."""
-    mad = expected.agg(F.percentile_approx(F.abs(F.col("laps") - F.col("expected_laps")), 0.5,
-                                           MEDIAN_ACCURACY)).first()[0]
-    return max(float(mad or 0.0) * MAD_TO_SD, 1.0)
+# What laps are compared by: the name in the output, its columns, and how sessions are grouped.
+NORMALS = (("rider", "expected_laps", "rider_id"), ("bike", "bike_laps", "bike_id"), ("time", "time_laps", SEASON_AND_HOUR))
 
 
 def flag_implausible_laps(sessions: DataFrame, lap_requests: DataFrame, seed: int = 0) -> DataFrame:
-    """Score every lap report against the learned normal laps of its rider and bike.
+    """Score every lap report against the learned normal laps of its rider, bike and time.
 
     Columns: seq, rider_id, bike_id, session_date, laps, expected_laps (the
-    rider's shrunk median), bike_laps (the bike's shrunk median), rider_z and
-    bike_z (robust z-scores), reasons (array) and implausible (boolean).
-    Reasons: ``far_from_rider_normal`` and ``far_from_bike_normal`` when a
-    z-score exceeds 3.5, ``below_minimum`` for fewer than 10 laps, and
-    ``reported_before_session`` when the report predates the session.
-    Reports with null laps (clearing a value) get no score and no reason.
+    rider's shrunk median), bike_laps (the bike's), time_laps (that of the
+    session's month of the year and hour), rider_z, bike_z and time_z (robust
+    z-scores), reasons (array) and implausible (boolean).
+    Reasons: ``far_from_rider_normal``, ``far_from_bike_normal`` and
+    ``far_from_time_normal`` when a z-score exceeds 3.5, ``below_minimum`` for
+    fewer than 10 laps, and ``reported_before_session`` when the report predates
+    the session.  Reports with null laps (clearing a value) get no score and no reason.
     """
     rows = labelled(sessions)
-    rider_model = fit(rows, seed)
-    # The same model with bikes in place of riders gives each bike's normal laps.
-    by_bike = rows.withColumn("rider_id", F.col("bike_id"))
-    bike_model = fit(by_bike.select("session_date", "rider_id", "bike_id", "laps"), seed)
-    rider_scale = _spread(rider_model.expected(rows))
-    bike_scale = _spread(bike_model.expected(by_bike))
     r = lap_requests.select("seq", "rider_id", request_bike_id("bike_id").alias("bike_id"), "session_date", "laps",
                             "requested_at")
-    r = rider_model.expected(r)
-    b = bike_model.expected(r.select("seq", F.col("bike_id").alias("rider_id"))) \
-        .select("seq", F.col("expected_laps").alias("bike_laps"))
-    r = r.join(b, "seq", "left")
-    r = r.withColumn("rider_z", F.abs(F.col("laps") - F.col("expected_laps")) / F.lit(rider_scale)) \
-        .withColumn("bike_z", F.abs(F.col("laps") - F.col("bike_laps")) / F.lit(bike_scale))
+    for name, laps, by in NORMALS:
+        model = fit(rows, seed, by)
+        r = model.expected(r, laps).withColumn(laps, F.when(F.col("laps").isNotNull(), F.col(laps))) \
+            .withColumn(f"{name}_z", F.abs(F.col("laps") - F.col(laps)) / F.lit(model.spread()))
     reasons = F.filter(F.array(
-        F.when(F.col("rider_z") > OUTLIER_Z, F.lit("far_from_rider_normal")),
-        F.when(F.col("bike_z") > OUTLIER_Z, F.lit("far_from_bike_normal")),
+        *[F.when(F.col(f"{name}_z") > OUTLIER_Z, F.lit(f"far_from_{name}_normal")) for name, _, _ in NORMALS],
         F.when(F.col("laps") < MIN_LAPS, F.lit("below_minimum")),
         F.when(F.col("laps").isNotNull() & (F.col("requested_at") < F.col("session_date")),
                F.lit("reported_before_session"))), lambda x: x.isNotNull())
-    return r.select("seq", "rider_id", "bike_id", "session_date", "laps",
-                    F.when(F.col("laps").isNotNull(), F.col("expected_laps")).alias("expected_laps"),
-                    F.when(F.col("laps").isNotNull(), F.col("bike_laps")).alias("bike_laps"),
-                    "rider_z", "bike_z", reasons.alias("reasons"),
+    return r.select("seq", "rider_id", "bike_id", "session_date", "laps", *[laps for _, laps, _ in NORMALS],
+                    *[f"{name}_z" for name, _, _ in NORMALS], reasons.alias("reasons"),
                     (F.size(reasons) > 0).alias("implausible"))

@@ -1,3 +1,4 @@
+import datetime as dt
 import statistics
 
 import pytest
@@ -65,7 +66,6 @@ def test_flags_made_up_outliers(spark, request, tmp_path, where):
     normal = sessions.where(F.col("laps") >= 10).agg(F.percentile_approx("laps", 0.5)).first()[0]
     some = sessions.where(F.col("rider_id").isNotNull() & F.col("bike_id").isNotNull()
                           & F.col("session_date").isNotNull()).first()
-    import datetime as dt
     reports = spark.createDataFrame([
         (1, some["rider_id"], some["bike_id"], some["session_date"], int(normal), some["session_date"] + dt.timedelta(hours=2)),
         (2, some["rider_id"], some["bike_id"], some["session_date"], 100000, some["session_date"] + dt.timedelta(hours=2)),
@@ -79,6 +79,18 @@ def test_flags_made_up_outliers(spark, request, tmp_path, where):
     assert not got[4]["implausible"]
 
 
+def test_laps_are_judged_by_season_and_hour(spark):
+    """Made-up sessions for the test: long rides on July mornings, short ones on December evenings."""
+    july, december = dt.datetime(2024, 7, 1, 9), dt.datetime(2024, 12, 1, 19)
+    day = dt.timedelta(days=1)
+    rows = [(start + day * (i % 28), i, f"b{i}", laps + i % 3) for start, laps in ((july, 80), (december, 20)) for i in range(300)]
+    sessions = spark.createDataFrame(rows, "session_date timestamp_ntz, rider_id bigint, bike_id string, laps int")
+    reports = spark.createDataFrame([(1, july, 80), (2, december, 80), (3, december, 21)], "seq bigint, session_date timestamp_ntz, laps int") \
+        .selectExpr("*", "5L as rider_id", "'b5' as bike_id", "session_date + interval 2 hours as requested_at")
+    got = {r["seq"]: r["reasons"] for r in models.flag_implausible_laps(sessions, reports).collect()}
+    assert got == {1: [], 2: ["far_from_time_normal"], 3: []}
+
+
 def test_flag_job_scores_every_report(spark, sf_dir):
     got = jobs.flag_implausible_laps(spark, sf_dir)
     assert got.count() == duck(sf_dir, "select count(*) from lap_requests")[0][0]
