@@ -122,7 +122,8 @@ def find_matches(documents: DataFrame, benchmark: DataFrame, contained: float =
     ``share`` is the found share of the item's windows and ``slots_changed``
     tells a re-parameterised copy from a literal one.  Null and empty texts
     match nothing.  Repeated document rows count once; items with equal texts
-    each match.
+    each match.  An empty benchmark or an empty table gives no pairs.  Other
+    columns are ignored.
     """
     work = Work(documents.sparkSession, "decontaminate")
     items = work.keep(item_windows(benchmark.select("item_id", "text")), "item_windows")

@@ -180,7 +180,8 @@ def keep_identified(documents: DataFrame) -> DataFrame:
     Texts without a letter go, as do random letters and texts in other languages
     (from ``FEWEST_GRAMS`` n-grams on).  Ambiguous texts stay: their language is
     doubtful, not their worth.  Where no document is labelled, no language can
-    be learned, and every text with a letter stays.
+    be learned, and every text with a letter stays.  Null texts go, repeated rows
+    stay or go together, and an empty table gives an empty one.
     """
     held = F.coalesce(held_out(F.col("doc_id")), F.lit(False))
     model = train(documents.where(~held).select("lang", "text"))

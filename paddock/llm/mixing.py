@@ -95,7 +95,12 @@ def plan_mix(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mixed corpus: every document row as often as the plan takes it, with all its columns."""
+    """The mixed corpus: every document row as often as the plan takes it, with all its columns.
+
+    Null and empty texts count no words but are drawn like others of their
+    source, unless the whole source has none; then they go.  Repeated rows share
+    one draw.  An empty table gives an empty one.
+    """
     work = Work(documents.sparkSession, "mix")
     sizes = documents.select("source", word_count(F.col("text")).alias("size"))
     targets = broadcast_if_small(source_targets(sizes, mix, work).withColumnRenamed("source", "_source"))

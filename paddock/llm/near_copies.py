@@ -237,7 +237,9 @@ def find_near_copies(documents: DataFrame, words: int = 2) -> DataFrame:
 def drop_near_copies(documents: DataFrame, words: int = 5) -> DataFrame:
     """The document rows that are kept of each group of near copies, with all their columns.
 
-    Rows without an id stay.
+    Rows without an id and texts without words stay.  Ids are taken to be unique:
+    rows that share one stay or go together, so exact repeats of a kept row all
+    stay.  An empty table gives an empty one.
     """
     found = find_near_copies(documents, words).where(~F.col("kept")).select("doc_id").distinct()
     return documents.join(broadcast_if_small(found), "doc_id", "left_anti").select(documents.columns)

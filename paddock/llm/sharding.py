@@ -126,5 +126,9 @@ def shard_documents(documents: DataFrame, tree: Sequence[Shard]) -> DataFrame:
 
 
 def add_shard(documents: DataFrame, tree: Sequence[Shard]) -> DataFrame:
-    """Every document row with its ``shard``; a column of that name is replaced."""
+    """Every document row with its ``shard``; a column of that name is replaced.
+
+    Only the id decides, so null texts are placed like others and repeated rows
+    go to one shard.  An empty table gives an empty one.
+    """
     return documents.withColumn("shard", shard_of(F.col("doc_id"), tree))

@@ -266,7 +266,9 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from the labelled documents that aren't held out, and score all of them.
 
     One row per document row: ``doc_id``, ``held_out``, ``score``,
-    ``predicted``.  Of several labels for a document the highest counts.
+    ``predicted``.  Of several labels for a document the highest counts.  Null
+    texts score like empty ones and repeated texts alike.  Other columns are
+    ignored; an empty table gives an empty result.
     """
     held = F.coalesce(held_out(F.col("doc_id")), F.lit(False))
     rows = documents.select("doc_id", "text", held.alias("held_out"))

@@ -40,6 +40,18 @@ def test_operator(spark, odd_documents, name):
         assert found.count() == 0
 
 
+def test_empty_benchmark_matches_nothing(spark, odd_documents):
+    none = items(spark).limit(0)
+    assert decontamination.find_matches(odd_documents, none).count() == 0
+    assert decontamination.remove_matches(odd_documents, none).count() == odd_documents.count()
+
+
+def test_texts_of_a_source_without_words_are_not_taken(spark):
+    rows = [(1, "a", None), (2, "a", " "), (3, None, "one two"), (3, None, "one two")]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {r.doc_id for r in mixed} <= {3} and len(mixed) % 2 == 0
+
+
 @pytest.mark.parametrize("number", range(5))
 def test_stage(spark, odd_documents, number, small_dir):
     name, stage = corpus_pipeline.STAGES[number]
