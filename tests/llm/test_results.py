@@ -148,6 +148,16 @@ def test_trees_choose_phone_numbers_without_a_country_code(spark):
     assert [found[i].spans for i in (940, 941)] == ["email:5:42", "email:5:25"]
 
 
+def test_trees_learn_from_every_candidate(spark):
+    """Made-up candidates for the test: five known phone numbers among very many other numbers."""
+    rows = spark.range(100_000).select(
+        F.when(F.col("id") < 5, F.concat(F.lit("30 12345"), F.col("id") + 10)).otherwise(F.concat(F.lit("20 000 "), F.col("id"))).alias("value"),
+        F.lit("on ").alias("before"), F.lit(" ").alias("after"), F.lit(3).alias("kind"), (F.col("id") < 5).alias("known"))
+    work = Work(spark, "candidates")
+    assert personal_data.train(rows, work).trees is not None
+    assert spark.read.parquet(f"{work.path}/examples").agg(F.sum("weight")).first()[0] == 100_000
+
+
 def test_archive_round_trip_and_lookup(spark):
     # Made-up pages for the test; one is longer than a gzip member may be.
     pages = [(1, "http://www.example.com/a?b=1", "<p>é</p>"), (2, "https://example.org:8080/", "x" * 9_000_000),
