@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from paddock.db import Db
 from paddock.errors import JobRefused
+from paddock.functions.joins import join_ids
 from paddock.functions.keys import class_argument, stored_key
 
 SUMMARY_COLUMNS = ["rider_id", "sessions", "min_laps", "max_laps", "avg_laps"]
@@ -161,7 +162,7 @@ def class_info(db: Db, class_id: str | None) -> tuple[DataFrame, DataFrame, Data
         raise JobRefused(-1, "null_class", "class_info: class id is null")
     c = class_argument(class_id)
     riders = db.riders.where(stored_key("class_id") == F.lit(c))
-    sessions = db.sessions.join(riders.select("rider_id"), "rider_id", "left_semi") \
+    sessions = join_ids(db.sessions, riders.select("rider_id").distinct(), "rider_id", "left_semi") \
         .select(*db.sessions.columns)
     return riders, sessions, _bikes_of(db.bikes, sessions)
 
@@ -172,8 +173,9 @@ def rider_info(db: Db, class_id: str | None, rider_id: int) -> tuple[DataFrame,
         raise JobRefused(-1, "null_class", "class_info: class id is null")
     c = class_argument(class_id)
     riders = db.riders.where((F.col("rider_id") == F.lit(rider_id)) & (stored_key("class_id") == F.lit(c)))
+    # One id at most, so the sessions stay in the tasks that read them.
     sessions = (db.sessions.where(F.col("rider_id") == F.lit(rider_id))
-                .join(riders.select("rider_id"), "rider_id", "left_semi")
+                .join(F.broadcast(riders.select("rider_id").distinct()), "rider_id", "left_semi")
                 .select(*db.sessions.columns))
     return riders, sessions, _bikes_of(db.bikes, sessions)
 
