@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from paddock.db import Db
+from paddock.functions.joins import in_even_tasks
 from paddock.functions.keys import is_bike_code, stored_key
 from paddock.operators.reports import rider_figures, session_stats
 
@@ -99,7 +100,7 @@ def rider_monthly_activity(sessions: DataFrame) -> DataFrame:
 
 def rider_bike_usage(sessions: DataFrame) -> DataFrame:
     """Per rider and bike: sessions, total and max laps, first and last ride."""
-    return sessions.groupBy("rider_id", stored_key("bike_id").alias("bike_id")).agg(
+    return in_even_tasks(sessions).groupBy("rider_id", stored_key("bike_id").alias("bike_id")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.coalesce(F.sum("laps"), F.lit(0)).cast("long").alias("total_laps"),
         F.max("laps").alias("max_laps"),
@@ -139,7 +140,7 @@ def duplicate_rider_names(riders: DataFrame) -> DataFrame:
 
 def dedupe_sessions(sessions: DataFrame) -> DataFrame:
     """Each distinct stored sessions row once; nulls compare equal."""
-    return sessions.distinct()
+    return in_even_tasks(sessions).distinct()
 
 
 def session_key_conflicts(sessions: DataFrame) -> DataFrame:
