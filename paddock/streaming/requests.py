@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paddock.db import Db
-from paddock.functions.joins import broadcast_if_small
+from paddock.functions.joins import broadcast_if_small, join_ids
 from paddock.functions.keys import request_bike_id, request_class_id, stored_key
 from paddock.operators import ingest, removal
 from paddock.operators.outcomes import dense_positions
@@ -79,14 +79,12 @@ JUDGED_LAPS_SCHEMA = "seq bigint, rider_id bigint, session_date timestamp_ntz, _
 def stream_update_laps(spark: SparkSession, db: Db, source: str, state_dir: str,
                        max_files_per_trigger: int | None = None) -> None:
     state = BatchState(spark, state_dir)
-    stored_keys = ingest.stored_session_keys(db.sessions)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = _arrive(state, "lap_requests", batch, batch_id).withColumn("_bike", request_bike_id("bike_id"))
         keys = batch.select("rider_id", "session_date", request_bike_id("bike_id").alias("_bike"))
         touched = null_safe_semi(arrived, keys, ingest.SESSION_KEY).drop("_bike")
-        wanted = stored_keys.join(keys.distinct(), ingest.SESSION_KEY, "left_semi")
-        judged = ingest.judge_lap_reports(touched, wanted)
+        judged = ingest.judge_lap_reports(touched, ingest.stored_session_keys(db.sessions, batch))
         state.write("judged", judged.select("seq", "rider_id", "session_date", "_bike", "laps", "_reason"),
                     batch_id)
 
@@ -167,7 +165,7 @@ def after_removals(spark: SparkSession, db: Db, state_dir: str) -> Db:
     """The riders and sessions left by the removals accepted so far."""
     gone = removal_outcomes(spark, state_dir).where(F.col("status") == 0).select("rider_id").distinct()
     return db.with_(riders=db.riders.join(gone, "rider_id", "left_anti").select(*db.riders.columns),
-                    sessions=db.sessions.join(gone, "rider_id", "left_anti").select(*db.sessions.columns))
+                    sessions=join_ids(db.sessions, gone, "rider_id", "left_anti").select(*db.sessions.columns))
 
 
 def _schema(spark: SparkSession, ddl: str):
@@ -232,5 +230,5 @@ def after_class_removals(spark: SparkSession, db: Db, state_dir: str) -> Db:
     riders = db.riders.join(gone, stored_key(db.riders["class_id"]) == F.col("_gone"), "left_anti")
     removed = db.riders.join(gone, stored_key(db.riders["class_id"]) == F.col("_gone"), "left_semi") \
         .select("rider_id").distinct()
-    sessions = db.sessions.join(removed, "rider_id", "left_anti").select(*db.sessions.columns)
+    sessions = join_ids(db.sessions, removed, "rider_id", "left_anti").select(*db.sessions.columns)
     return db.with_(classes=classes, riders=riders, sessions=sessions)
