@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.db import Db
-from paddock.functions.joins import join_ids
+from paddock.functions.joins import join_ids, mark_asked
 from paddock.operators import analytics, command_log, quality, reports
 
 
@@ -65,3 +65,22 @@ def test_only_requests_that_depend_on_a_change_are_judged_again(spark):
         "*", F.lit(None).cast("string").alias("_bike"), F.lit(None).cast("timestamp_ntz").alias("session_date"))
     b, r = command_log.depending_on(moved, bookings, removals, bookings.select("rider_id", "_bike", "session_date").limit(0))
     assert sorted(x.seq for x in b.collect()) == [1, 2] and [x.seq for x in r.collect()] == [4]
+
+
+def test_lap_reports_are_shuffled_by_their_session_only(spark, shuffled):
+    """Made-up reports for the test, on a session booked at seq 2 and removed at seq 4."""
+    at = F.lit("2020-01-01").cast("timestamp_ntz").alias("session_date")
+    reports = spark.createDataFrame([(n, 1, "001H-A", 20) for n in (1, 3, 5)], "seq long, rider_id long, bike_id string, laps int").select("*", at)
+    lives = spark.createDataFrame([(1, "001h-a", 10, 2, 4), (1, "001H-A", 10, 2, 4)],
+                                  "rider_id long, _bike string, _stored_laps int, _life long, _end long").select("*", at)
+    judged = command_log.judge_laps(reports, lives)
+    assert "hashpartitioning(seq" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert {r.seq: r._reason for r in judged.collect()} == {1: "unknown_session", 3: None, 5: "unknown_session"}
+
+
+@pytest.mark.parametrize("max_rows", [1_000, 10])
+def test_marked_rows_hold_every_key_asked_for(spark, max_rows):
+    rows = spark.range(20_000).select((F.col("id") - 10_000).alias("n"))
+    marked = mark_asked(rows, rows.where("n % 100 = 0"), ["n"], "asked", max_rows)
+    found = {r.n for r in marked.where("asked").collect()}
+    assert marked.count() == 20_000 and found >= set(range(-10_000, 10_000, 100)) and len(found) < 210
