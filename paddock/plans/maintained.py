@@ -1,10 +1,11 @@
 """A database that is kept in one folder and changed by numbered batches of requests.
 
 Each batch goes through three steps: its requests are judged, the partitions
-that it changes are written to the batch's own folder, and then they replace
-those of the tables.  Finished steps are kept, so a batch that was stopped goes
-on where it was when it is applied again, and no batch can take effect twice.
-One process may change a database at a time.
+that it changes are written as new versions beside the old ones, and then the
+batch is marked as applied, which shows all its changes at once.  The judgement is
+kept, and a batch that was stopped writes the same partitions when it is applied
+again, so no batch can take effect twice.  One process may change a database at
+a time.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from paddock.db import Db
-from paddock.functions.joins import broadcast_if_small
+from paddock.functions.joins import broadcast_if_small, join_ids, mark_asked, only_asked
 from paddock.functions.keys import stored_key
 from paddock.operators import ingest, removal
 from paddock.operators.command_log import Steps
 from paddock.operators.outcomes import outcome_columns
 from paddock.schema import TABLES
-from paddock.sources.partitioned import PartitionedTable
+from paddock.sources.partitioned import PartitionedTable, gathered
 from paddock.sources.store import NEXT_RIDER_ID
 
 OUTCOME = ["seq", "status", "reason", "message"]
@@ -41,6 +42,12 @@ class MaintainedDb:
     def _steps(self, batch: int) -> Steps:
         return Steps(self.spark, os.path.join(self.path, "batches", f"{batch:08d}"))
 
+    def _applied(self) -> int:
+        """The number of the last batch that was applied."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, "batches", "*", "applied", "_SUCCESS"))
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return max(int(f.getPath().getParent().getParent().getName()) for f in found)
+
     def create(self, db: Db) -> None:
         """Fill the folder with the tables of ``db``, as batch 0."""
         steps = self._steps(0)
@@ -53,7 +60,8 @@ class MaintainedDb:
     def load(self) -> Db:
         """The tables as they are now."""
         counters = self.spark.read.schema(NEXT_RIDER_ID).parquet(os.path.join(self.path, "batches", "*", "next_rider_id"))
-        return Db(**{name: table.rows() for name, table in self.tables.items()},
+        batch = self._applied()
+        return Db(**{name: table.rows(batch) for name, table in self.tables.items()},
                   next_rider_id=counters.agg(F.max("next_rider_id")).first()[0])
 
     def apply(self, batch: int, kind: str, requests: DataFrame) -> DataFrame:
@@ -66,23 +74,16 @@ class MaintainedDb:
         if not steps.done("applied"):
             if not self._steps(batch - 1).done("applied"):
                 raise BatchOrder(f"batch {batch - 1} has to be applied before batch {batch}")
-            if not steps.done("staged"):
-                for name, partitions in _CHANGES[kind](self, steps, batch, requests).items():
-                    steps.step(f"changed_{name}", lambda partitions=partitions: partitions)
-                steps.step("staged", lambda: self.spark.range(1))
-            for name, table in self.tables.items():
-                if steps.done(f"changed_{name}"):
-                    table.replace(self.spark.read.parquet(steps.path(f"changed_{name}")))
+            for name, partitions in _CHANGES[kind](self, steps, batch, requests).items():
+                self.tables[name].replace(partitions)
             self._finish(steps)
         return self.spark.read.parquet(steps.path("judged")).select(*OUTCOME)
 
     def written(self, batch: int) -> DataFrame:
         """``table_name``, ``month``, ``batch`` and ``rows`` of every partition that ``batch`` wrote."""
-        steps, out = self._steps(batch), self.spark.createDataFrame([], "table_name string, month string, batch long, rows long")
-        for name in self.tables:
-            if steps.done(f"changed_{name}"):
-                rows = self.spark.read.parquet(steps.path(f"changed_{name}"))
-                out = out.unionByName(rows.groupBy("month", "batch").agg(F.count_if("live").alias("rows")).withColumn("table_name", F.lit(name)))
+        out = self.spark.createDataFrame([], "table_name string, month string, batch long, rows long")
+        for name, table in self.tables.items():
+            out = out.unionByName(table.written(batch).withColumn("table_name", F.lit(name)))
         return out
 
     def _counter(self, next_id: int) -> DataFrame:
@@ -112,16 +113,22 @@ class MaintainedDb:
         sessions = self.tables["sessions"]
         cols = [*outcome_columns("update_laps", ingest.UPDATE_LAPS_CODES), *ingest.SESSION_KEY, "laps", "_reason"]
         judged = steps.step("judged", lambda: ingest.judge_lap_reports(
-            requests, ingest.stored_session_keys(sessions.rows(), requests)).select(*cols))
-        keys = broadcast_if_small(judged.where("status = 0").select(*ingest.SESSION_KEY).distinct())
-        return {"sessions": sessions.changed(
-            lambda rows: rows.withColumn("_bike", stored_key("bike_id")).join(keys, ingest.SESSION_KEY, "left_semi"),
-            lambda rows: ingest.merge_laps(rows, judged))}
+            requests, ingest.stored_session_keys(sessions.rows(batch - 1), requests)).select(*cols))
+        accepted = judged.where("status = 0").select(*ingest.SESSION_KEY).distinct()
+        marked = lambda rows: mark_asked(rows.withColumn("_bike", stored_key("bike_id")), accepted, ingest.SESSION_KEY, "_asked")
+
+        def merged(rows: DataFrame) -> DataFrame:
+            """Only sessions with a report are joined with the reports."""
+            rows = marked(rows).drop("_bike")
+            reported = ingest.merge_laps(rows.where("_asked"), judged)
+            return gathered(reported).unionByName(rows.where("not _asked")).drop("_asked")
+
+        return {"sessions": sessions.changed(batch, lambda rows: marked(rows).where("_asked"), merged)}
 
     def _rider_removals(self, steps: Steps, batch: int, requests: DataFrame) -> dict[str, DataFrame]:
         codes = outcome_columns("remove_riders", removal.REMOVE_RIDERS_CODES)
         judged = steps.step("judged", lambda: removal.judge_rider_removals(self.load(), requests).select(*codes, "rider_id"))
-        return self._without_riders(judged.where("status = 0").select("rider_id").distinct())
+        return self._without_riders(judged.where("status = 0").select("rider_id").distinct(), batch)
 
     def _class_removals(self, steps: Steps, batch: int, requests: DataFrame) -> dict[str, DataFrame]:
         judged = steps.step("judged", lambda: removal.judge_class_removals(self.load(), requests))
@@ -129,14 +136,22 @@ class MaintainedDb:
         own = lambda how: lambda rows: rows.withColumn("_cid", stored_key("class_id")).join(gone, "_cid", how).drop("_cid")
         classes, riders = self.tables["classes"], self.tables["riders"]
         # An id may be shared with a rider of another class, whose row stays.
-        ids = own("left_semi")(riders.read()).select("rider_id").distinct()
-        return {"classes": classes.changed(own("left_semi"), own("left_anti")), "riders": riders.changed(own("left_semi"), own("left_anti")),
-                "sessions": self._without_riders(ids)["sessions"]}
-
-    def _without_riders(self, ids: DataFrame) -> dict[str, DataFrame]:
-        ids = broadcast_if_small(ids)
-        rows = lambda how: lambda rows: rows.join(ids, "rider_id", how)
-        return {name: self.tables[name].changed(rows("left_semi"), rows("left_anti")) for name in ("riders", "sessions")}
+        ids = own("left_semi")(riders.read(batch - 1)).select("rider_id").distinct()
+        return {"classes": classes.changed(batch, own("left_semi"), own("left_anti")), "riders": riders.changed(batch, own("left_semi"), own("left_anti")),
+                "sessions": self._without_riders(ids, batch, ["sessions"])["sessions"]}
+
+    def _without_riders(self, ids: DataFrame, batch: int, tables: list[str] = ["riders", "sessions"]) -> dict[str, DataFrame]:
+        small = broadcast_if_small(ids)
+
+        def rest(rows: DataFrame) -> DataFrame:
+            if small is not ids:
+                return rows.join(small, "rider_id", "left_anti")
+            # Too many ids for every task: only rows that may have one of them are moved.
+            rows = mark_asked(rows, ids, ["rider_id"], "_asked")
+            kept = join_ids(rows.where("_asked"), ids, "rider_id", "left_anti")
+            return gathered(kept).unionByName(rows.where("not _asked")).drop("_asked")
+
+        return {name: self.tables[name].changed(batch, lambda rows: only_asked(rows, ids, ["rider_id"]), rest) for name in tables}
 
 
 _CHANGES = {"class_requests": MaintainedDb._class_requests, "rider_requests": MaintainedDb._rider_requests,

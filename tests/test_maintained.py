@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.functions import joins
 from paddock.plans.maintained import BatchOrder, MaintainedDb
 from paddock.sources.partitioned import PartitionedTable
 from paddock.sources.tables import load_db, load_log, load_table
@@ -95,3 +96,28 @@ def test_a_stopped_batch_takes_effect_once(spark, odd_dir, database, monkeypatch
     assert accepted and database.load().sessions.count() == before + accepted
     assert database.apply(1, "session_requests", bookings).where("status = 0").count() == accepted
     assert database.load().sessions.count() == before + accepted
+
+
+def test_more_ids_than_fit_every_task(spark, odd_dir, database, monkeypatch):
+    for helper, limits in ((joins.broadcast_if_small, (0,)), (joins.mark_asked, (0,)), (joins.only_asked, (0,)), (joins.join_ids, (None, 0, 20))):
+        monkeypatch.setattr(helper, "__defaults__", limits)
+    test_batches_equal_requests_one_at_a_time(spark, odd_dir, database)
+
+
+def test_changed_partitions_are_written_once_and_shown_when_the_batch_is_applied(spark, odd_dir, database, monkeypatch):
+    removals, before = load_log(spark, odd_dir, "class_removals"), Counter(rows(database.load().sessions))
+
+    def stop(self, steps):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(MaintainedDb, "_finish", stop)
+        with pytest.raises(RuntimeError):
+            database.apply(1, "class_removals", removals)
+    assert Counter(rows(database.load().sessions)) == before
+    database.apply(1, "class_removals", removals)
+    left = database.load().sessions.count()
+    assert left < sum(before.values())
+    stored = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(database.path)
+    rewritten = sum(r.rows for r in database.written(1).where("table_name = 'sessions'").collect())
+    assert stored.where("live and session_date is not null").count() == sum(before.values()) + rewritten
