@@ -1,7 +1,11 @@
+from collections import Counter
+
 import pytest
 
+from paddock.db import Db
 from paddock.operators import analytics, quality
 from paddock.plans import jobs
+from paddock.schema import CLASSES
 from tests.compare import same_rows
 
 CASES = [
@@ -70,3 +74,18 @@ def test_row_rule_edges(spark):
     assert got[("sessions", "session_date_floor")] == 1
     assert got[("sessions", "min_laps")] == 1
     assert got[("bikes", "not_null_stable_date")] == 6
+
+
+def test_slots_are_compared_without_joining_them_back(spark):
+    # Made-up rows: a slot held by two riders, one held twice by the same rider, and rows without a bike or a rider.
+    at, later = "timestamp_ntz'2020-05-01 09:00:00'", "timestamp_ntz'2020-05-01 10:00:00'"
+    sessions = spark.sql(f"""select * from values ({at}, 11L, '001H-A', 12), ({at}, 12L, '001H-A ', 12), ({later}, 11L, '001H-A', 12), ({later}, 11L, '001H-A', 30),
+        ({at}, null, '002H-A', 12), ({at}, null, '002H-A', 12), ({at}, 11L, null, 12), ({at}, 11L, null, 12), ({at}, 11L, '003H-A', 12) as t(session_date, rider_id, bike_id, laps)""")
+    bikes = spark.sql("select bike_id, date'2020-01-01' as stable_date from values ('001H-A'), ('002H-A'), ('003H-A') as t(bike_id)")
+    riders = spark.sql("select rider_id, 'Ann Other' as name, 'sb_1k' as class_id from values (11L), (12L) as t(rider_id)")
+    tagged = quality.tag_sessions(Db(classes=spark.createDataFrame([], CLASSES), riders=riders, bikes=bikes, sessions=sessions))
+    shared = Counter((r.bike_id, r.rider_id, tuple(x for x in r.rules if x in ("pk_sessions", "bike_booked"))) for r in tagged.collect())
+    assert shared == {("001H-A", 11, ("bike_booked",)): 1, ("001H-A ", 12, ("bike_booked",)): 1, ("001H-A", 11, ("bike_booked", "pk_sessions")): 2,
+                      ("002H-A", None, ("bike_booked",)): 2, (None, 11, ()): 2, ("003H-A", 11, ()): 1}
+    plan = tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and ("session_date" in line or "instant" in line)]
